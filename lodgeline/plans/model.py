@@ -205,3 +205,14 @@ class HotelModel:
         return (self.fact.where(F.col("reserved_room_id").isNotNull())
                 .select("reservation_id", F.col("reserved_room_id").alias("reserved_room"),
                         F.col("assigned_room_id").alias("assigned_room")))
+
+
+def customer_match_counts(model: HotelModel, rows: DataFrame) -> DataFrame:
+    """rows (with _cf, _cl, _ce match keys) plus `matches`: how many customers each row matches.
+
+    Customers are first counted per match key, so the join cannot multiply rows; hot keys of
+    the staging side are spread over several tasks.
+    """
+    counts = model.customer_match_keys().groupBy("_cf", "_cl", "_ce").agg(F.count(F.lit(1)).alias("matches"))
+    joined = salted_join(rows, counts, ["_cf", "_cl", "_ce"], ["src_file", "src_line"], how="left")
+    return joined.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
