@@ -236,3 +236,151 @@ def cancellation_by_lead_time_band(spark: SparkSession, root: str) -> DataFrame:
     b = distinct_bookings(read_bookings(spark, root), ["lead_time", "is_canceled"])
     agg = b.groupBy(lead_time_band().alias("band")).agg(F.count(F.lit(1)).alias("bookings"), _cancelled())
     return agg.select("band", "bookings", "cancelled", _rate("cancelled", "bookings").alias("cancel_rate"))
+
+
+# DuckDB statements of the same metrics, over the input tables registered as views by name.
+_DISTINCT_BOOKINGS = "(SELECT DISTINCT ON (src_file, src_line) * FROM booking_extract)"
+
+SEGMENT_CANCELLATION_SQL = f"""
+WITH names AS (SELECT lower(market_segment) k, first(market_segment ORDER BY src_file, src_line) segment
+               FROM booking_extract WHERE market_segment IS NOT NULL GROUP BY 1),
+g AS (SELECT CASE WHEN lower(market_segment) <> 'undefined' THEN lower(market_segment) END k,
+             count(*) bookings, count(*) FILTER (WHERE is_canceled <> 0) cancelled
+      FROM {_DISTINCT_BOOKINGS} GROUP BY 1)
+SELECT names.segment, bookings, cancelled, cancelled / bookings AS cancel_rate FROM g LEFT JOIN names USING (k)
+"""
+
+CHANNEL_LEAD_TIME_SQL = f"""
+WITH names AS (SELECT lower(distribution_channel) k, first(distribution_channel ORDER BY src_file, src_line) channel
+               FROM booking_extract WHERE distribution_channel IS NOT NULL GROUP BY 1),
+g AS (SELECT CASE WHEN lower(distribution_channel) <> 'undefined' THEN lower(distribution_channel) END k,
+             count(*) bookings, avg(lead_time) avg_lead_time, max(lead_time) max_lead_time
+      FROM {_DISTINCT_BOOKINGS} GROUP BY 1)
+SELECT names.channel, bookings, avg_lead_time, max_lead_time FROM g LEFT JOIN names USING (k)
+"""
+
+STAY_LENGTH_SQL = f"""
+SELECT stays_in_weekend_nights + stays_in_week_nights AS nights, count(*) bookings,
+       count(*) FILTER (WHERE is_canceled <> 0) cancelled
+FROM {_DISTINCT_BOOKINGS} GROUP BY 1
+"""
+
+COUNTRY_BOOKINGS_SQL = f"""
+WITH b AS (SELECT *, upper(CASE WHEN lower(country) = 'cn' THEN 'CHN' WHEN lower(country) = 'tmp' THEN 'TLS'
+                                 WHEN country = '' THEN NULL ELSE country END) AS cid
+           FROM {_DISTINCT_BOOKINGS}),
+g AS (SELECT cid, count(*) bookings,
+             count(DISTINCT CASE WHEN name IS NOT NULL AND email IS NOT NULL
+                                 THEN strip_accents(lower(name)) || chr(1) || strip_accents(lower(email)) END) guests
+      FROM b GROUP BY 1),
+n AS (SELECT upper(alpha3) cid, min(country) country_name FROM country_codes GROUP BY 1)
+SELECT g.cid AS country_id, n.country_name, bookings, guests FROM g LEFT JOIN n USING (cid)
+"""
+
+_STAYS = f"""
+(SELECT *, lower(hotel) hk, stays_in_weekend_nights + stays_in_week_nights AS nights,
+   try_strptime(arrival_date_year::VARCHAR || '-' || lower(arrival_date_month) || '-' || arrival_date_day_of_month::VARCHAR,
+                '%Y-%B-%d')::DATE AS arrival_date
+ FROM {_DISTINCT_BOOKINGS})
+"""
+_HOTEL_NAMES = """(SELECT lower(hotel) hk, first(hotel ORDER BY src_file, src_line) hotel
+                  FROM booking_extract WHERE hotel IS NOT NULL GROUP BY 1)"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH g AS (SELECT hk, date_trunc('month', arrival_date)::DATE arrival_month, count(*) bookings,
+                  sum(nights)::BIGINT room_nights, coalesce(sum(adr * nights), 0)::DECIMAL(22,2) revenue
+           FROM {_STAYS} s WHERE is_canceled = 0 AND arrival_date IS NOT NULL GROUP BY 1, 2)
+SELECT n.hotel, arrival_month, bookings, room_nights, revenue FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+NIGHTLY_OCCUPANCY_SQL = f"""
+WITH s AS (SELECT * FROM {_STAYS} WHERE is_canceled = 0 AND arrival_date IS NOT NULL AND nights >= 1),
+e AS (SELECT hk, CAST(unnest(generate_series(arrival_date, arrival_date + nights - 1, INTERVAL 1 DAY)) AS DATE) night,
+             coalesce(adults, 0) adults FROM s),
+g AS (SELECT hk, night, count(*) occupied_rooms, sum(adults)::BIGINT adults FROM e GROUP BY 1, 2)
+SELECT n.hotel, night, occupied_rooms, adults FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+ROOM_UPGRADE_SQL = f"""
+WITH g AS (SELECT lower(hotel) hk, count(*) stays,
+                  count(*) FILTER (WHERE lower(assigned_room_type) <> lower(reserved_room_type)) changed
+           FROM {_DISTINCT_BOOKINGS}
+           WHERE lower(reservation_status) = 'check-out' AND reserved_room_type IS NOT NULL
+             AND assigned_room_type IS NOT NULL GROUP BY 1)
+SELECT n.hotel, stays, changed, changed / stays AS change_rate FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+TOP_AGENTS_SQL = f"""
+WITH a AS (SELECT round(CAST(trim(agent) AS DECIMAL(38,10)))::INT agent_id, is_canceled FROM {_DISTINCT_BOOKINGS}
+           WHERE regexp_matches(trim(agent), '^[+-]?[0-9]+(\\.[0-9]*)?$')),
+g AS (SELECT agent_id, count(*) bookings, count(*) FILTER (WHERE is_canceled <> 0) cancelled FROM a GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY bookings DESC, agent_id))::INT rank_no, agent_id, bookings, cancelled
+FROM g ORDER BY bookings DESC, agent_id LIMIT 10
+"""
+
+GUEST_FREQUENCY_SQL = f"""
+WITH g AS (SELECT strip_accents(lower(name)) nk, strip_accents(lower(email)) ek, count(*) n
+           FROM {_DISTINCT_BOOKINGS} WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT n AS bookings_per_guest, count(*) guests FROM g GROUP BY 1
+"""
+
+SPECIAL_REQUESTS_SQL = f"""
+WITH names AS (SELECT lower(customer_type) k, first(customer_type ORDER BY src_file, src_line) customer_type
+               FROM booking_extract WHERE customer_type IS NOT NULL GROUP BY 1),
+g AS (SELECT lower(customer_type) k, count(*) bookings, avg(total_of_special_requests) avg_special_requests,
+             count(*) FILTER (WHERE required_car_parking_spaces > 0) / count(*) parking_share
+      FROM {_DISTINCT_BOOKINGS} GROUP BY 1)
+SELECT names.customer_type, bookings, avg_special_requests, parking_share FROM g LEFT JOIN names USING (k)
+"""
+
+BOOKING_PACE_SQL = f"""
+WITH s AS (SELECT *, arrival_date - lead_time AS booking_date FROM {_STAYS}),
+g AS (SELECT hk, date_trunc('week', booking_date)::DATE booking_week, count(*) bookings,
+             sum(nights)::BIGINT room_nights, count(*) FILTER (WHERE is_canceled <> 0) cancelled
+      FROM s WHERE booking_date IS NOT NULL GROUP BY 1, 2)
+SELECT n.hotel, booking_week, bookings, room_nights, cancelled FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+ROOM_TYPE_RATE_SQL = f"""
+WITH pairs AS (
+  SELECT lower(code) ck, lower(hotel) hk, first(code ORDER BY src_file, src_line) room_code FROM (
+    SELECT reserved_room_type code, hotel, src_file, src_line FROM booking_extract
+    UNION ALL SELECT assigned_room_type, hotel, src_file, src_line FROM booking_extract)
+  WHERE code IS NOT NULL AND hotel IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT lower(hotel) hk, lower(reserved_room_type) ck, count(*) bookings, avg(adr) avg_adr,
+             min(adr) min_adr, max(adr) max_adr
+      FROM {_DISTINCT_BOOKINGS} WHERE is_canceled = 0 AND reserved_room_type IS NOT NULL AND adr IS NOT NULL
+      GROUP BY 1, 2)
+SELECT n.hotel, pairs.room_code, bookings, avg_adr, min_adr, max_adr
+FROM g LEFT JOIN pairs USING (hk, ck) LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+ARRIVALS_DEPARTURES_SQL = f"""
+WITH s AS (SELECT * FROM {_STAYS} WHERE is_canceled = 0 AND arrival_date IS NOT NULL),
+e AS (SELECT hk, arrival_date on_date, 1 a, 0 d, coalesce(adults, 0) ad FROM s
+      UNION ALL SELECT hk, arrival_date + nights, 0, 1, 0 FROM s WHERE nights IS NOT NULL),
+g AS (SELECT hk, on_date, sum(a)::BIGINT arrivals, sum(d)::BIGINT departures, sum(ad)::BIGINT arriving_adults
+      FROM e GROUP BY 1, 2)
+SELECT n.hotel, on_date, arrivals, departures, arriving_adults FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""
+
+TOP_GUESTS_SQL = f"""
+WITH g AS (
+  SELECT strip_accents(lower(name)) name_key, strip_accents(lower(email)) email_key,
+         sum(CASE WHEN is_canceled = 0 THEN coalesce(adr * (stays_in_weekend_nights + stays_in_week_nights), 0)
+                  ELSE 0 END)::DECIMAL(22,2) revenue,
+         count(*) FILTER (WHERE is_canceled = 0) stays
+  FROM {_DISTINCT_BOOKINGS} WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT (row_number() OVER (ORDER BY revenue DESC, name_key NULLS FIRST, email_key NULLS FIRST))::INT rank_no,
+       name_key, email_key, revenue, stays
+FROM g ORDER BY revenue DESC, name_key NULLS FIRST, email_key NULLS FIRST LIMIT 20
+"""
+
+LEAD_TIME_BAND_SQL = f"""
+SELECT CASE WHEN lead_time IS NULL OR lead_time < 0 THEN 'unknown' WHEN lead_time <= 7 THEN '0-7'
+            WHEN lead_time <= 30 THEN '8-30' WHEN lead_time <= 90 THEN '31-90' WHEN lead_time <= 180 THEN '91-180'
+            WHEN lead_time <= 365 THEN '181-365' ELSE '366+' END AS band,
+       count(*) bookings, count(*) FILTER (WHERE is_canceled <> 0) cancelled,
+       count(*) FILTER (WHERE is_canceled <> 0) / count(*) cancel_rate
+FROM {_DISTINCT_BOOKINGS} GROUP BY 1
+"""

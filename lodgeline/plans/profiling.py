@@ -85,3 +85,68 @@ def profile_guest_day_rooms(spark: SparkSession, root: str) -> DataFrame:
 def profile_column_quality(spark: SparkSession, root: str) -> DataFrame:
     """Missing, blank and sentinel counts for every extract column."""
     return profile.column_quality(read_bookings(spark, root))
+
+
+# DuckDB statements of the same profiles, over the input tables registered as views by name.
+DISTINCT_CATEGORY_VALUES_SQL = """
+SELECT column_name, lower(value) AS raw_value, count(*) AS row_count
+FROM (SELECT 'market_segment' column_name, market_segment value FROM booking_extract
+      UNION ALL SELECT 'distribution_channel', distribution_channel FROM booking_extract
+      UNION ALL SELECT 'meal', meal FROM booking_extract
+      UNION ALL SELECT 'customer_type', customer_type FROM booking_extract
+      UNION ALL SELECT 'hotel', hotel FROM booking_extract
+      UNION ALL SELECT 'company', company FROM booking_extract)
+GROUP BY 1, 2
+"""
+
+ROOM_COVERAGE_SQL = """
+SELECT upper(reserved_room_type) room_type, count(DISTINCT lower(hotel)) hotel_count,
+       coalesce(string_agg(DISTINCT lower(hotel), ',' ORDER BY lower(hotel)), '') hotels
+FROM booking_extract GROUP BY 1
+UNION
+SELECT upper(assigned_room_type), count(DISTINCT lower(hotel)),
+       coalesce(string_agg(DISTINCT lower(hotel), ',' ORDER BY lower(hotel)), '')
+FROM booking_extract GROUP BY 1
+"""
+
+ORPHAN_COUNTRIES_SQL = """
+SELECT upper(country) country, count(*) row_count FROM booking_extract
+WHERE country IS NOT NULL AND upper(country) NOT IN (SELECT upper(alpha3) FROM country_codes)
+GROUP BY 1
+"""
+
+LONG_NAMES_SQL = """
+SELECT src_file, src_line, name, email, (length(name) - length(replace(name, ' ', '')) + 1)::INT word_count
+FROM booking_extract WHERE length(name) - length(replace(name, ' ', '')) + 1 > 2
+"""
+
+CARD_TAIL_SQL = """
+SELECT src_file, src_line, right(trim(credit_card, ' '), 4) card_tail FROM booking_extract
+"""
+
+DUPLICATE_NAMES_SQL = r"""
+SELECT strip_accents(lower(split_part(regexp_replace(name, '^(Mr\.?|Mrs\.?|Ms\.?|Miss|Dr\.?|Prof\.?|Sir|Madam)\s+', '', 'i'), ' ', 1))) first_name,
+       strip_accents(lower(split_part(regexp_replace(name, '\s+(Jr\.?|Sr\.?|II|III|IV|MD|PhD|DVM|DDS|Esq\.)$', '', 'i'), ' ', -1))) last_name,
+       count(*) occurrences
+FROM booking_extract WHERE name IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+REPEAT_CUSTOMERS_SQL = """
+SELECT strip_accents(lower(name)) name_key, strip_accents(lower(email)) email_key, count(*) occurrences,
+       sum(previous_bookings_not_canceled + previous_cancellations)::BIGINT total_bookings
+FROM booking_extract GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+IDENTITY_CARDINALITY_SQL = """
+SELECT count(*) total_rows, count(DISTINCT strip_accents(lower(name || '_' || email))) distinct_customers
+FROM booking_extract
+"""
+
+GUEST_DAY_ROOMS_SQL = """
+SELECT strip_accents(lower(name)) name_key, strip_accents(lower(email)) email_key, arrival_date_year,
+       strip_accents(lower(arrival_date_month)) arrival_date_month, arrival_date_day_of_month,
+       count(DISTINCT lower(reserved_room_type)) distinct_reserved_types,
+       count(DISTINCT lower(assigned_room_type)) distinct_assigned_types
+FROM booking_extract GROUP BY 1, 2, 3, 4, 5
+HAVING count(DISTINCT lower(reserved_room_type)) > 1 OR count(DISTINCT lower(assigned_room_type)) > 1
+"""
