@@ -95,8 +95,8 @@ def customer_members(stg: DataFrame) -> DataFrame:
                  F.min_by(winner, rank).alias("w")))
 
 
-def customer_dimension(stg: DataFrame) -> DataFrame:
-    """The customer dimension: one row per identity, ids 1..N, parsed names from the best row."""
+def customer_rows(stg: DataFrame) -> DataFrame:
+    """Customer dimension rows without ids: one per identity, parsed names from the best row."""
     m = customer_members(stg)
     rows = m.select(
         "name_key", "email_key", "row_count", F.col("best_score").cast("int").alias("best_score"),
@@ -109,4 +109,9 @@ def customer_dimension(stg: DataFrame) -> DataFrame:
         F.col("w.previous_cancellations").alias("c_cancelled_book"),
         tx.repair_country("w.country").alias("country_id"),
     )
-    return assign_dense_ids(rows, ["name_key", "email_key"], "customer_id")
+    return rows
+
+
+def customer_dimension(stg: DataFrame) -> DataFrame:
+    """The customer dimension: one row per identity, ids 1..N."""
+    return assign_dense_ids(customer_rows(stg), ["name_key", "email_key"], "customer_id")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_key_table(big: DataFrame, keys: list[str], share: float, max_keys: int) -> DataFrame:
-    """Keys holding more than `share` of the rows of `big` (at most max_keys of them).
+def hot_key_table(key_rows: DataFrame, keys: list[str], share: float, max_keys: int) -> DataFrame:
+    """Keys holding more than `share` of the rows of key_rows (at most max_keys of them).
 
     No more than 1/share keys can pass the threshold, so the result has a proven size bound
-    and may be broadcast.
+    and may be broadcast. The row total comes from file metadata when key_rows is a projection
+    of a table.
     """
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    total = big.count()
+    counts = key_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    total = key_rows.count()
     threshold = max(1, int(total * share))
     hot = counts.where(F.col("__rows") > threshold).orderBy(F.col("__rows").desc()).limit(max_keys)
     return hot.select(*keys).withColumn("__hot", F.lit(True))
@@ -21,12 +22,14 @@ def hot_key_table(big: DataFrame, keys: list[str], share: float, max_keys: int)
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_source: list[str],
                 how: str = "left", salts: int = 32, share: float | None = None,
-                max_keys: int = 1000) -> DataFrame:
+                max_keys: int = 1000, key_source: DataFrame | None = None) -> DataFrame:
     """Equi-join big with small on keys, spreading each hot key of big over `salts` tasks.
 
     Rows of a hot key get a salt from a hash of salt_source; the few matching rows of small
     are repeated once per salt. Other keys keep salt 0 and join as usual. NULL keys never
-    match, as in a plain join.
+    match, as in a plain join. key_source, when given, is a cheaper DataFrame holding the same
+    key values as big (e.g. the keys computed straight from the scanned table); hot keys are
+    counted on it instead of re-running big's plan.
     """
     parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     share = share if share is not None else 1.0 / (4 * max(parts, 1))
@@ -34,7 +37,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_source:
     for k in keys:
         cond = F.col(k).isNotNull()
         nonnull = cond if nonnull is None else (nonnull & cond)
-    hot = F.broadcast(hot_key_table(big.where(nonnull), keys, share, max_keys))
+    source = (key_source if key_source is not None else big.select(*keys)).where(nonnull)
+    hot = F.broadcast(hot_key_table(source, keys, share, max_keys))
     big_s = (big.join(hot, keys, "left")
              .withColumn("__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*salt_source), F.lit(salts)))
                          .otherwise(F.lit(0)))

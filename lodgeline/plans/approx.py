@@ -10,9 +10,9 @@ from lodgeline.functions import text as tx
 from lodgeline.operators.bookings import attach_spelling, distinct_bookings
 from lodgeline.sources.tables import read_bookings
 
-# Relative standard deviation of the distinct-count sketch: 0.5% keeps the estimate within 2%
-# of the exact count with a wide margin, at a few kilobytes of sketch per task.
-GUEST_SKETCH_RSD = 0.005
+# Size of the HyperLogLog sketch (2^16 buckets): about 0.4% relative error, so the estimate
+# stays within 2% of the exact count with a wide margin, at 64 KB of sketch per task.
+GUEST_SKETCH_LG_K = 16
 # Rank accuracy of the quantile sketch: error at most n / accuracy positions.
 QUANTILE_ACCURACY = 10000
 
@@ -20,12 +20,15 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_guests(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct guest identities (name and email, ignoring case and accents).
 
-    A HyperLogLog++ sketch per task is merged once; copies of a line are the same guest, so no
+    A HyperLogLog sketch per task is merged once; copies of a line are the same guest, so no
     deduplication shuffle is needed.
     """
     b = read_bookings(spark, root).where(F.col("name").isNotNull() & F.col("email").isNotNull())
-    guest = F.struct(tx.fold_text("name"), tx.fold_text("email"))
-    return b.agg(F.approx_count_distinct(guest, rsd=GUEST_SKETCH_RSD).cast("double").alias("approx_guests"))
+    name_key, email_key = tx.fold_text("name"), tx.fold_text("email")
+    # Length-prefixed so that no two different (name, email) pairs give the same text.
+    guest = F.concat(F.length(name_key).cast("string"), F.lit(":"), name_key, email_key)
+    sketch = F.hll_sketch_agg(guest, GUEST_SKETCH_LG_K)
+    return b.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_guests"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -61,39 +61,62 @@ class HotelModel:
         return materialize(dims.room_pairs(self.stg), "room-pairs")
 
     # ---- dimensions (with internal lookup keys) ------------------------------------------
+    @cached_property
+    def category_dims(self) -> DataFrame:
+        """Every category dimension in one small table: column_name, member_key, spelling, id.
+
+        Ids run 1..n within each column. Written once, so each dimension is a filter of it and
+        its exact size is known when the fact joins it.
+        """
+        m = self.members
+        keep = ~((F.col("column_name").isin("market_segment", "distribution_channel", "meal"))
+                 & (F.col("member_key") == UNDEFINED[0].lower()))
+        rows = m.where(keep).select("column_name", "member_key", "spelling")
+        numbered = assign_dense_ids(rows, ["member_key"], "id", group_cols=["column_name"], buckets=8)
+        return materialize(numbered, "category-dims")
+
+    def _category(self, column: str, id_col: str, name_col: str) -> DataFrame:
+        return (self.category_dims.where(F.col("column_name") == column)
+                .select("member_key", F.col("id").alias(id_col), F.col("spelling").alias(name_col)))
+
     @cached_property
     def market_segment_keyed(self) -> DataFrame:
-        d = dims.category_dimension(self.members, "market_segment", "ms_id", "ms_name", UNDEFINED)
+        d = self._category("market_segment", "ms_id", "ms_name")
         return d.withColumn("ms_discount", dims.mapped_value(F.col("member_key"), SEGMENT_DISCOUNTS, "0.00")
                             .cast("decimal(3,2)"))
 
     @cached_property
     def distribution_channel_keyed(self) -> DataFrame:
-        return dims.category_dimension(self.members, "distribution_channel", "dc_id", "dc_name", UNDEFINED)
+        return self._category("distribution_channel", "dc_id", "dc_name")
 
     @cached_property
     def meal_keyed(self) -> DataFrame:
-        d = dims.category_dimension(self.members, "meal", "meal_id", "meal_code", UNDEFINED)
+        d = self._category("meal", "meal_id", "meal_code")
         return (d.withColumn("meal_cost", dims.mapped_value(F.col("member_key"), MEAL_COSTS, "0.00").cast("decimal(5,2)"))
                 .withColumn("meal_descr", dims.mapped_value(F.col("member_key"), MEAL_DESCRIPTIONS, "")))
 
     @cached_property
     def customer_type_keyed(self) -> DataFrame:
-        return dims.category_dimension(self.members, "customer_type", "ct_id", "ct_code")
+        return self._category("customer_type", "ct_id", "ct_code")
 
     @cached_property
     def hotel_keyed(self) -> DataFrame:
-        return dims.category_dimension(self.members, "hotel", "hotel_id", "hotel_name")
+        return self._category("hotel", "hotel_id", "hotel_name")
 
     @cached_property
     def room_type_keyed(self) -> DataFrame:
         hotels = self.hotel_keyed.select(F.col("member_key").alias("hotel_key"), "hotel_id", "hotel_name")
         rows = self.rooms.join(hotels, "hotel_key", "inner")
-        return assign_dense_ids(rows, ["hotel_key", "code_key"], "room_id", buckets=8)
+        return materialize(assign_dense_ids(rows, ["hotel_key", "code_key"], "room_id", buckets=8), "room-type")
 
     @cached_property
     def customer_keyed(self) -> DataFrame:
-        return materialize(dims.customer_dimension(self.stg), "customer")
+        """Customers with ids, plus the folded parsed-name keys the fact matches on."""
+        members = materialize(dims.customer_rows(self.stg), "customer-members")
+        numbered = assign_dense_ids(members, ["name_key", "email_key"], "customer_id")
+        keyed = numbered.select("*", tx.fold_text("c_first_name").alias("_cf"),
+                                tx.fold_text("c_last_name").alias("_cl"), tx.fold_text("c_email").alias("_ce"))
+        return materialize(keyed, "customer")
 
     # ---- public dimension tables ---------------------------------------------------------
     def market_segment(self) -> DataFrame:
@@ -184,14 +207,18 @@ class HotelModel:
 
     def customer_match_keys(self) -> DataFrame:
         """Customer rows keyed by folded parsed first name, last name and email."""
-        return self.customer_keyed.select(
-            tx.fold_text("c_first_name").alias("_cf"), tx.fold_text("c_last_name").alias("_cl"),
-            tx.fold_text("c_email").alias("_ce"), "customer_id")
+        return self.customer_keyed.select("_cf", "_cl", "_ce", "customer_id")
+
+    def staging_match_keys(self) -> DataFrame:
+        """The staging side of the customer match: folded parsed names and email per row."""
+        return self.stg.select(tx.fold_text(tx.first_name("name")).alias("_cf"),
+                               tx.fold_text(tx.last_name("name")).alias("_cl"),
+                               tx.fold_text("email").alias("_ce"))
 
     def fact_unnumbered(self) -> DataFrame:
         """One row per staging row and matching customer (NULL customer when none matches)."""
         joined = salted_join(self.fact_base(), self.customer_match_keys(), ["_cf", "_cl", "_ce"],
-                             ["src_file", "src_line"], how="left")
+                             ["src_file", "src_line"], how="left", key_source=self.staging_match_keys())
         return joined.select(*[c for c in FACT_COLUMNS if c != "reservation_id"])
 
     @cached_property
@@ -214,5 +241,6 @@ def customer_match_counts(model: HotelModel, rows: DataFrame) -> DataFrame:
     the staging side are spread over several tasks.
     """
     counts = model.customer_match_keys().groupBy("_cf", "_cl", "_ce").agg(F.count(F.lit(1)).alias("matches"))
-    joined = salted_join(rows, counts, ["_cf", "_cl", "_ce"], ["src_file", "src_line"], how="left")
+    joined = salted_join(rows, counts, ["_cf", "_cl", "_ce"], ["src_file", "src_line"], how="left",
+                         key_source=model.staging_match_keys())
     return joined.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))

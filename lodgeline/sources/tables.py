@@ -78,9 +78,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores (one large row
+    group, say) over all cores. Inputs of many files or row groups are returned unchanged, so
+    at scale this adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The booking extract, with its declared schema (never inferred)."""
-    return read_table(spark, root, "booking_extract", EXTRACT_SCHEMA)
+    return spread(read_table(spark, root, "booking_extract", EXTRACT_SCHEMA))
 
 
 def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
