@@ -56,6 +56,28 @@ def number_members(stg: DataFrame, column: str, out: str) -> DataFrame:
             .distinct())
 
 
+ROOM_ROLES = ["reserved_room_type", "assigned_room_type"]
+
+
+def model_members(stg: DataFrame, columns: list[str]) -> DataFrame:
+    """Category members and room (code, hotel) pairs from one scan of the staging rows.
+
+    Output: column_name ('room' for room codes), member_key, hotel_key (rooms only), spelling.
+    The spelling is that of the earliest row in input order; rows with a NULL value, or room
+    codes without a hotel, give none.
+    """
+    values = columns + ROOM_ROLES
+    long = (stg.select(*INPUT_ORDER, F.col("hotel").alias("__hotel"),
+                       *[F.col(c).cast("string").alias(c) for c in values])
+            .unpivot(INPUT_ORDER + ["__hotel"], values, "column_name", "value"))
+    is_room = F.col("column_name").isin(*ROOM_ROLES)
+    long = long.where(F.col("value").isNotNull() & (~is_room | F.col("__hotel").isNotNull()))
+    return (long.groupBy(F.when(is_room, F.lit("room")).otherwise(F.col("column_name")).alias("column_name"),
+                         tx.category_key("value").alias("member_key"),
+                         F.when(is_room, tx.category_key("__hotel")).alias("hotel_key"))
+            .agg(F.min_by("value", input_position()).alias("spelling")))
+
+
 def room_pairs(stg: DataFrame) -> DataFrame:
     """Each row's (reserved code, hotel) and (assigned code, hotel), NULL codes and hotels dropped."""
     pairs = (stg.select(*INPUT_ORDER, "hotel", "reserved_room_type", "assigned_room_type")

@@ -20,25 +20,46 @@ def hot_key_table(key_rows: DataFrame, keys: list[str], share: float, max_keys:
     return hot.select(*keys).withColumn("__hot", F.lit(True))
 
 
+def default_share(df: DataFrame) -> float:
+    """A key is hot when it holds more rows than a quarter of an even shuffle partition."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 1.0 / (4 * max(parts, 1))
+
+
+def hot_keys_from_counts(counted: DataFrame, keys: list[str], count_col: str, share: float,
+                         max_keys: int = 1000) -> DataFrame:
+    """Hot keys from a table that already carries row counts (e.g. one row per guest with its
+    number of bookings): keys whose summed count exceeds `share` of the total."""
+    per_key = (counted.where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+               .groupBy(*keys).agg(F.sum(count_col).alias("__rows")))
+    total = counted.agg(F.sum(count_col)).first()[0] or 0
+    threshold = max(1, int(total * share))
+    hot = per_key.where(F.col("__rows") > threshold).orderBy(F.col("__rows").desc()).limit(max_keys)
+    return hot.select(*keys).withColumn("__hot", F.lit(True))
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], salt_source: list[str],
                 how: str = "left", salts: int = 32, share: float | None = None,
-                max_keys: int = 1000, key_source: DataFrame | None = None) -> DataFrame:
+                max_keys: int = 1000, key_source: DataFrame | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
     """Equi-join big with small on keys, spreading each hot key of big over `salts` tasks.
 
     Rows of a hot key get a salt from a hash of salt_source; the few matching rows of small
     are repeated once per salt. Other keys keep salt 0 and join as usual. NULL keys never
     match, as in a plain join. key_source, when given, is a cheaper DataFrame holding the same
     key values as big (e.g. the keys computed straight from the scanned table); hot keys are
-    counted on it instead of re-running big's plan.
+    counted on it instead of re-running big's plan; `hot`, when given, is the hot-key table
+    itself (keys plus a true __hot column).
     """
-    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    share = share if share is not None else 1.0 / (4 * max(parts, 1))
-    nonnull = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        nonnull = cond if nonnull is None else (nonnull & cond)
-    source = (key_source if key_source is not None else big.select(*keys)).where(nonnull)
-    hot = F.broadcast(hot_key_table(source, keys, share, max_keys))
+    if hot is None:
+        share = share if share is not None else default_share(big)
+        nonnull = None
+        for k in keys:
+            cond = F.col(k).isNotNull()
+            nonnull = cond if nonnull is None else (nonnull & cond)
+        source = (key_source if key_source is not None else big.select(*keys)).where(nonnull)
+        hot = hot_key_table(source, keys, share, max_keys)
+    hot = F.broadcast(hot)
     big_s = (big.join(hot, keys, "left")
              .withColumn("__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*salt_source), F.lit(salts)))
                          .otherwise(F.lit(0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 from lodgeline.operators import dimensions as dims
-from lodgeline.operators.joins import salted_join
+from lodgeline.operators.joins import default_share, hot_keys_from_counts, salted_join
 from lodgeline.operators.sequence import assign_dense_ids
 from lodgeline.sources.sinks import materialize
 
@@ -52,13 +52,19 @@ class HotelModel:
         self.country_codes = country_codes
 
     # ---- shared inputs -------------------------------------------------------------------
+    @cached_property
+    def all_members(self) -> DataFrame:
+        """Category members and room pairs, from one scan, written once (a small table)."""
+        return materialize(dims.model_members(self.stg, CATEGORY_COLUMNS), "members")
+
     @cached_property
     def members(self) -> DataFrame:
-        return materialize(dims.category_members(self.stg, CATEGORY_COLUMNS), "category-members")
+        return self.all_members.where(F.col("column_name") != "room").drop("hotel_key")
 
     @cached_property
     def rooms(self) -> DataFrame:
-        return materialize(dims.room_pairs(self.stg), "room-pairs")
+        return (self.all_members.where(F.col("column_name") == "room")
+                .select(F.col("member_key").alias("code_key"), "hotel_key", F.col("spelling").alias("room_code")))
 
     # ---- dimensions (with internal lookup keys) ------------------------------------------
     @cached_property
@@ -209,6 +215,16 @@ class HotelModel:
         """Customer rows keyed by folded parsed first name, last name and email."""
         return self.customer_keyed.select("_cf", "_cl", "_ce", "customer_id")
 
+    @cached_property
+    def hot_match_keys(self) -> DataFrame:
+        """Customer match keys holding a large share of the staging rows.
+
+        The match key is a function of the guest identity, so the rows per key are the summed
+        row counts of the customers holding it: no extra pass over the staging rows is needed.
+        """
+        return hot_keys_from_counts(self.customer_keyed, ["_cf", "_cl", "_ce"], "row_count",
+                                    default_share(self.stg))
+
     def staging_match_keys(self) -> DataFrame:
         """The staging side of the customer match: folded parsed names and email per row."""
         return self.stg.select(tx.fold_text(tx.first_name("name")).alias("_cf"),
@@ -218,7 +234,7 @@ class HotelModel:
     def fact_unnumbered(self) -> DataFrame:
         """One row per staging row and matching customer (NULL customer when none matches)."""
         joined = salted_join(self.fact_base(), self.customer_match_keys(), ["_cf", "_cl", "_ce"],
-                             ["src_file", "src_line"], how="left", key_source=self.staging_match_keys())
+                             ["src_file", "src_line"], how="left", hot=self.hot_match_keys)
         return joined.select(*[c for c in FACT_COLUMNS if c != "reservation_id"])
 
     @cached_property
@@ -242,5 +258,5 @@ def customer_match_counts(model: HotelModel, rows: DataFrame) -> DataFrame:
     """
     counts = model.customer_match_keys().groupBy("_cf", "_cl", "_ce").agg(F.count(F.lit(1)).alias("matches"))
     joined = salted_join(rows, counts, ["_cf", "_cl", "_ce"], ["src_file", "src_line"], how="left",
-                         key_source=model.staging_match_keys())
+                         hot=model.hot_match_keys)
     return joined.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
