@@ -48,16 +48,22 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its fields: src_file, src_line, field_count, reason, and the typed
-    36 booking columns. reason is NULL for a loadable line, 'field_count' or 'type' otherwise.
+    36 booking columns. reason is NULL for a loadable line, 'field_count' or 'type' otherwise."""
+    record = F.regexp_replace(F.col("line"), "\r$", "")
+    records = (lines.where(F.col("line_no") != 1)
+               .select("src_file", F.col("line_no").alias("src_line"), record.alias("record"))
+               .where(F.col("record") != ""))
+    return parse_records(records)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Parse (src_file, src_line, record) rows, one CSV record each, into typed booking columns.
 
     The work is staged in narrow projections (split, then pick fields, then convert) so each
     regular expression runs once per field and the generated code stays compact.
     """
-    record = F.regexp_replace(F.col("line"), "\r$", "")
-    split = (lines.where(F.col("line_no") != 1)
-             .select("src_file", F.col("line_no").alias("src_line"), record.alias("record"))
-             .where(F.col("record") != "")
-             .select("src_file", "src_line", F.transform(split_record(F.col("record")), unquote).alias("f")))
+    split = records.select("src_file", "src_line",
+                           F.transform(split_record(F.col("record")), unquote).alias("f"))
     raw_names = [f"_raw{i}" for i in range(len(BOOKING_FIELDS))]
     picked = split.select("src_file", "src_line", F.size("f").cast("int").alias("field_count"),
                           *[F.get(F.col("f"), i).alias(r) for i, r in enumerate(raw_names)])
