@@ -22,6 +22,23 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def bounded_prefix_offsets(sizes: DataFrame, group_cols: list[str], order_col: str, count_col: str,
+                           out: str) -> DataFrame:
+    """Exclusive running sums of count_col in order_col order, per group, for a table with a
+    small, bounded number of rows per group (bucket or slice sizes).
+
+    Each group's rows are gathered into one sorted array and summed with array functions, so
+    the work per group is bounded by the bucket count and no window collects a whole table.
+    """
+    entries = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(count_col).alias("n"))))
+    grouped = sizes.groupBy(*group_cols).agg(entries.alias("__a"))
+    arr = F.col("__a")
+    prefix = F.transform(arr, lambda x, i: F.struct(
+        x["o"].alias(order_col),
+        F.aggregate(F.slice(arr, 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["n"]).alias(out)))
+    return grouped.select(*group_cols, F.inline(prefix))
+
+
 def default_buckets(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(8, parts)
@@ -41,8 +58,7 @@ def assign_dense_ids(df: DataFrame, order_cols, out: str, group_cols=None,
     keys = group_cols + [b]
     sizes = with_b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     # At most (#groups x buckets) rows: the prefix sum runs per group over <= nb rows.
-    w = Window.partitionBy(*group_cols).orderBy(b) if group_cols else Window.orderBy(b)
-    offsets = sizes.select(*keys, (F.sum("__n").over(w) - F.col("__n")).alias("__off"))
+    offsets = bounded_prefix_offsets(sizes, group_cols, b, "__n", "__off")
     rank_w = Window.partitionBy(*keys).orderBy(*order)
     return (with_b.join(F.broadcast(offsets), keys, "inner")
             .withColumn(out, (F.col("__off") + F.row_number().over(rank_w)).cast("long"))
@@ -74,7 +90,7 @@ def assign_ordered_ids(df: DataFrame, block_cols, order_cols, out: str,
     local = ranged.withColumn("__local", F.sum("__n").over(inside) - F.col("__n"))
     totals = ranged.groupBy("__part").agg(F.sum("__n").alias("__tot"))
     # One row per slice, bounded by the partition count.
-    part_off = totals.select("__part", (F.sum("__tot").over(Window.orderBy("__part")) - F.col("__tot")).alias("__poff"))
+    part_off = bounded_prefix_offsets(totals, [], "__part", "__tot", "__poff")
     block_off = (local.join(F.broadcast(part_off), "__part")
                  .select(*names, (F.col("__poff") + F.col("__local")).alias("__off")))
     rank_w = Window.partitionBy(*names).orderBy(*_cols(order_cols))

@@ -149,3 +149,38 @@ def test_bridge_follows_fact(spark):
     fact = reservations.fact_reservation(spark, root).collect()
     assert len(bridge) == sum(1 for r in fact if r.reserved_room_id is not None)
     assert len({(r.reservation_id, r.reserved_room) for r in bridge}) == len(bridge)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_match_audit_and_quarantine(spark, folder):
+    root = table_root(folder)
+    assert_same_rows(reservations.audit_customer_matches(spark, root).collect(),
+                     duck_rows(root, reservations.CUSTOMER_MATCH_COUNTS_SQL), "customer matches")
+    assert_same_rows(reservations.quarantine_invalid_bookings(spark, root).collect(),
+                     duck_rows(root, reservations.FIRST_FAILED_RULE_SQL), "quarantine")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_probes_misses_and_identity_resolution(spark, folder):
+    root = table_root(folder)
+    probes = reservations.audit_join_probes(spark, root).collect()
+    staged = duck_rows(root, "SELECT count(*) FROM booking_extract")[0][0]
+    by_probe = {}
+    for r in probes:
+        by_probe.setdefault(r.probe, []).append(r)
+    assert set(by_probe) == {"customer", "market_segment", "distribution_channel", "meal", "customer_type", "agent", "company"}
+    for name, rows in by_probe.items():
+        assert len(rows) >= staged if name == "customer" else len(rows) == staged
+    misses = {r.lookup: r.misses for r in reservations.lookup_miss_counts(spark, root).collect()}
+    nulls = lambda p: sum(r.resolved_key is None for r in by_probe[p])
+    for p in ("market_segment", "distribution_channel", "meal", "customer_type", "agent", "company"):
+        assert misses[p] == nulls(p), p
+    expected_customer_misses = duck_rows(root, f"WITH {reservations._CUSTOMER_KEYS} SELECT count(*) FROM s "
+                                               "LEFT JOIN k USING (cf, cl, ce) WHERE k.matches IS NULL")[0][0]
+    assert misses["customer"] == expected_customer_misses
+    resolved = reservations.resolve_customer_by_identity(spark, root).collect()
+    assert len(resolved) == staged
+    named = duck_rows(root, "SELECT src_file, src_line, strip_accents(lower(name)), strip_accents(lower(email)) "
+                            "FROM booking_extract WHERE name IS NOT NULL")
+    assert_same_rows([(r.src_file, r.src_line, r.name_key, r.email_key) for r in resolved if r.customer_id is not None],
+                     named, "identity resolution")
