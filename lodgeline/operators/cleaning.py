@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
-from lodgeline.operators.dimensions import INPUT_ORDER, input_position
+from lodgeline.operators.dimensions import INPUT_ORDER, first_seen, input_position
 from lodgeline.operators.sequence import assign_dense_ids
 
 
@@ -144,7 +144,8 @@ def profile_functional_dependency(df: DataFrame, keys: list[Column | str], depen
 
 def earliest_spelling(df: DataFrame, col: str, out: str) -> DataFrame:
     """Distinct values ignoring case, each in the spelling of its earliest row in input order."""
-    return (df.where(F.col(col).isNotNull()).groupBy(F.lower(F.col(col)).alias("__k"))
+    seen = first_seen(df.where(F.col(col).isNotNull()), [], col)
+    return (seen.groupBy(F.lower(F.col(col)).alias("__k"))
             .agg(F.min_by(col, input_position()).alias(out)).drop("__k"))
 
 

@@ -16,6 +16,16 @@ def input_position() -> Column:
     return F.struct(F.col("src_file"), F.col("src_line"))
 
 
+def first_seen(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per (keys, value) the earliest position (src_file, src_line) and the row count.
+
+    A hash aggregation with fixed-width buffers: it shrinks the rows to distinct values per
+    file before any order-aware step, which then runs on a small table.
+    """
+    return (rows.groupBy(*keys, value, "src_file")
+            .agg(F.min("src_line").alias("src_line"), F.count(F.lit(1)).alias("__rows")))
+
+
 def category_members(stg: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column and distinct value compared ignoring case (spaces count).
 
@@ -26,9 +36,10 @@ def category_members(stg: DataFrame, columns: list[str]) -> DataFrame:
     long = (stg.select(*INPUT_ORDER, *[F.col(c).cast("string").alias(c) for c in columns])
             .unpivot(INPUT_ORDER, columns, "column_name", "value")
             .where(F.col("value").isNotNull()))
-    return (long.groupBy("column_name", tx.category_key("value").alias("member_key"))
+    return (first_seen(long, ["column_name"], "value")
+            .groupBy("column_name", tx.category_key("value").alias("member_key"))
             .agg(F.min_by("value", input_position()).alias("spelling"),
-                 F.count(F.lit(1)).alias("row_count")))
+                 F.sum("__rows").alias("row_count")))
 
 
 def category_dimension(members: DataFrame, column: str, id_col: str, name_col: str,
@@ -71,10 +82,11 @@ def model_members(stg: DataFrame, columns: list[str]) -> DataFrame:
                        *[F.col(c).cast("string").alias(c) for c in values])
             .unpivot(INPUT_ORDER + ["__hotel"], values, "column_name", "value"))
     is_room = F.col("column_name").isin(*ROOM_ROLES)
-    long = long.where(F.col("value").isNotNull() & (~is_room | F.col("__hotel").isNotNull()))
-    return (long.groupBy(F.when(is_room, F.lit("room")).otherwise(F.col("column_name")).alias("column_name"),
-                         tx.category_key("value").alias("member_key"),
-                         F.when(is_room, tx.category_key("__hotel")).alias("hotel_key"))
+    long = (long.where(F.col("value").isNotNull() & (~is_room | F.col("__hotel").isNotNull()))
+            .select(F.when(is_room, F.lit("room")).otherwise(F.col("column_name")).alias("column_name"),
+                    F.when(is_room, tx.category_key("__hotel")).alias("hotel_key"), "value", *INPUT_ORDER))
+    return (first_seen(long, ["column_name", "hotel_key"], "value")
+            .groupBy("column_name", tx.category_key("value").alias("member_key"), "hotel_key")
             .agg(F.min_by("value", input_position()).alias("spelling")))
 
 
@@ -82,8 +94,10 @@ def room_pairs(stg: DataFrame) -> DataFrame:
     """Each row's (reserved code, hotel) and (assigned code, hotel), NULL codes and hotels dropped."""
     pairs = (stg.select(*INPUT_ORDER, "hotel", "reserved_room_type", "assigned_room_type")
              .unpivot(INPUT_ORDER + ["hotel"], ["reserved_room_type", "assigned_room_type"], "role", "code")
-             .where(F.col("code").isNotNull() & F.col("hotel").isNotNull()))
-    return (pairs.groupBy(tx.category_key("code").alias("code_key"), tx.category_key("hotel").alias("hotel_key"))
+             .where(F.col("code").isNotNull() & F.col("hotel").isNotNull())
+             .select(tx.category_key("hotel").alias("hotel_key"), "code", *INPUT_ORDER))
+    return (first_seen(pairs, ["hotel_key"], "code")
+            .groupBy(tx.category_key("code").alias("code_key"), "hotel_key")
             .agg(F.min_by("code", input_position()).alias("room_code")))
 
 
