@@ -384,3 +384,37 @@ SELECT CASE WHEN lead_time IS NULL OR lead_time < 0 THEN 'unknown' WHEN lead_tim
        count(*) FILTER (WHERE is_canceled <> 0) / count(*) cancel_rate
 FROM {_DISTINCT_BOOKINGS} GROUP BY 1
 """
+
+
+def segment_revenue_after_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Room revenue of stayed bookings per market segment, gross and net of the segment's fixed
+    discount (the discount the segment dimension stores; segments without one keep 0.00)."""
+    from lodgeline.plans.model import SEGMENT_DISCOUNTS
+    from lodgeline.operators.dimensions import mapped_value
+
+    stg = read_bookings(spark, root)
+    b = distinct_bookings(stg, ["market_segment", "adr", "stays_in_weekend_nights", "stays_in_week_nights",
+                                "is_canceled"]).where(F.col("is_canceled") == 0)
+    gross = F.coalesce(F.col("adr") * dt.stay_nights().cast("decimal(10,0)"), F.lit(0))
+    agg = (b.groupBy(_member_key("market_segment", True).alias("_k"))
+           .agg(F.count(F.lit(1)).alias("stays"), F.sum(gross).cast("decimal(22,2)").alias("gross_revenue")))
+    discount = mapped_value(F.col("_k"), SEGMENT_DISCOUNTS, "0.00").cast("decimal(3,2)")
+    out = agg.withColumn("discount", F.when(F.col("_k").isNotNull(), discount).otherwise(F.lit(0).cast("decimal(3,2)")))
+    out = out.withColumn("net_revenue", (F.col("gross_revenue") * (F.lit(1) - F.col("discount"))).cast("decimal(22,2)"))
+    out = attach_spelling(out, stg, "market_segment", "_k", "segment")
+    return out.select("segment", "stays", "discount", "gross_revenue", "net_revenue")
+
+
+SEGMENT_NET_REVENUE_SQL = f"""
+WITH names AS (SELECT lower(market_segment) k, first(market_segment ORDER BY src_file, src_line) segment
+               FROM booking_extract WHERE market_segment IS NOT NULL GROUP BY 1),
+g AS (SELECT CASE WHEN lower(market_segment) <> 'undefined' THEN lower(market_segment) END k, count(*) stays,
+             sum(coalesce(adr * (stays_in_weekend_nights + stays_in_week_nights), 0))::DECIMAL(22,2) gross_revenue
+      FROM {_DISTINCT_BOOKINGS} WHERE is_canceled = 0 GROUP BY 1),
+d AS (SELECT k, CASE k WHEN 'direct' THEN 0.10 WHEN 'corporate' THEN 0.15 WHEN 'online ta' THEN 0.30
+                       WHEN 'offline ta/to' THEN 0.30 WHEN 'complementary' THEN 1.00 WHEN 'groups' THEN 0.10
+                       WHEN 'aviation' THEN 0.20 ELSE 0.00 END::DECIMAL(3,2) discount FROM g)
+SELECT names.segment, stays, coalesce(d.discount, 0)::DECIMAL(3,2), gross_revenue,
+       (gross_revenue * (1 - coalesce(d.discount, 0)))::DECIMAL(22,2) net_revenue
+FROM g LEFT JOIN d USING (k) LEFT JOIN names USING (k)
+"""
