@@ -24,19 +24,15 @@ def _cols(cols) -> list[Column]:
 
 def bounded_prefix_offsets(sizes: DataFrame, group_cols: list[str], order_col: str, count_col: str,
                            out: str) -> DataFrame:
-    """Exclusive running sums of count_col in order_col order, per group, for a table with a
-    small, bounded number of rows per group (bucket or slice sizes).
+    """Exclusive running sums of count_col in order_col order, per group, for a table whose row
+    count is bounded by configuration (bucket or slice sizes, not data rows).
 
-    Each group's rows are gathered into one sorted array and summed with array functions, so
-    the work per group is bounded by the bucket count and no window collects a whole table.
+    A running-sum window does it in one sorted pass; without groups the whole (small) table is
+    one window partition, which is fine because its size does not grow with the data.
     """
-    entries = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(count_col).alias("n"))))
-    grouped = sizes.groupBy(*group_cols).agg(entries.alias("__a"))
-    arr = F.col("__a")
-    prefix = F.transform(arr, lambda x, i: F.struct(
-        x["o"].alias(order_col),
-        F.aggregate(F.slice(arr, 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["n"]).alias(out)))
-    return grouped.select(*group_cols, F.inline(prefix))
+    part = [F.col(c) for c in group_cols] or [F.lit(0)]
+    w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sizes.select(*group_cols, order_col, (F.sum(count_col).over(w) - F.col(count_col)).alias(out))
 
 
 def default_buckets(df: DataFrame) -> int:
