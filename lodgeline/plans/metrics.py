@@ -91,7 +91,7 @@ def monthly_room_revenue_by_hotel(spark: SparkSession, root: str) -> DataFrame:
                 F.sum(F.col("nights").cast("long")).alias("room_nights"),
                 F.sum(revenue).cast("decimal(22,2)").alias("revenue")))
     out = attach_spelling(agg, stg, "hotel", "_h", "hotel")
-    return out.select("hotel", "arrival_month", "bookings", "room_nights",
+    return out.select("hotel", "arrival_month", "bookings", F.coalesce("room_nights", F.lit(0).cast("long")).alias("room_nights"),
                       F.coalesce("revenue", F.lit(0).cast("decimal(22,2)")).alias("revenue"))
 
 
@@ -169,7 +169,8 @@ def booking_pace_by_week(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("bookings"), F.sum(F.col("nights").cast("long")).alias("room_nights"),
                 _cancelled()))
     out = attach_spelling(agg, stg, "hotel", "_h", "hotel")
-    return out.select("hotel", "booking_week", "bookings", "room_nights", "cancelled")
+    return out.select("hotel", "booking_week", "bookings",
+                      F.coalesce("room_nights", F.lit(0).cast("long")).alias("room_nights"), "cancelled")
 
 
 def adr_by_room_type(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +289,7 @@ _HOTEL_NAMES = """(SELECT lower(hotel) hk, first(hotel ORDER BY src_file, src_li
 
 MONTHLY_REVENUE_SQL = f"""
 WITH g AS (SELECT hk, date_trunc('month', arrival_date)::DATE arrival_month, count(*) bookings,
-                  sum(nights)::BIGINT room_nights, coalesce(sum(adr * nights), 0)::DECIMAL(22,2) revenue
+                  coalesce(sum(nights), 0)::BIGINT room_nights, coalesce(sum(adr * nights), 0)::DECIMAL(22,2) revenue
            FROM {_STAYS} s WHERE is_canceled = 0 AND arrival_date IS NOT NULL GROUP BY 1, 2)
 SELECT n.hotel, arrival_month, bookings, room_nights, revenue FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
 """
@@ -336,7 +337,7 @@ SELECT names.customer_type, bookings, avg_special_requests, parking_share FROM g
 BOOKING_PACE_SQL = f"""
 WITH s AS (SELECT *, arrival_date - lead_time AS booking_date FROM {_STAYS}),
 g AS (SELECT hk, date_trunc('week', booking_date)::DATE booking_week, count(*) bookings,
-             sum(nights)::BIGINT room_nights, count(*) FILTER (WHERE is_canceled <> 0) cancelled
+             coalesce(sum(nights), 0)::BIGINT room_nights, count(*) FILTER (WHERE is_canceled <> 0) cancelled
       FROM s WHERE booking_date IS NOT NULL GROUP BY 1, 2)
 SELECT n.hotel, booking_week, bookings, room_nights, cancelled FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
 """
