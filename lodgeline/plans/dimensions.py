@@ -9,54 +9,54 @@ from lodgeline.plans.model import HotelModel
 from lodgeline.sources.tables import read_bookings, read_country_codes
 
 
-def model_for(spark: SparkSession, root: str, with_countries: bool = False) -> HotelModel:
+def model_for(spark: SparkSession, root: str, with_countries: bool = False, lazy: bool = False) -> HotelModel:
     countries = read_country_codes(spark, root) if with_countries else None
-    return HotelModel(read_bookings(spark, root), countries)
+    return HotelModel(read_bookings(spark, root), countries, materialize_steps=not lazy)
 
 
 def dim_market_segment(spark: SparkSession, root: str) -> DataFrame:
     """Distinct market segments (ignoring case, 'Undefined' excluded) with their fixed discount."""
-    return model_for(spark, root).market_segment()
+    return model_for(spark, root, lazy=True).market_segment()
 
 
 def dim_distribution_channel(spark: SparkSession, root: str) -> DataFrame:
     """Distinct distribution channels, 'Undefined' excluded."""
-    return model_for(spark, root).distribution_channel()
+    return model_for(spark, root, lazy=True).distribution_channel()
 
 
 def dim_agent(spark: SparkSession, root: str) -> DataFrame:
     """Agents keyed by their number, with the padded display code (7 -> AG007, 1234 -> AG123)."""
-    return model_for(spark, root).agent()
+    return model_for(spark, root, lazy=True).agent()
 
 
 def dim_meal(spark: SparkSession, root: str) -> DataFrame:
     """Distinct meal codes with cost and description; wider codes are kept for the column audit."""
-    return model_for(spark, root).meal()
+    return model_for(spark, root, lazy=True).meal()
 
 
 def dim_customer_type(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customer types; no sentinel is filtered."""
-    return model_for(spark, root).customer_type()
+    return model_for(spark, root, lazy=True).customer_type()
 
 
 def dim_hotel(spark: SparkSession, root: str) -> DataFrame:
     """Distinct hotel names (a trailing space makes a separate hotel)."""
-    return model_for(spark, root).hotel()
+    return model_for(spark, root, lazy=True).hotel()
 
 
 def dim_room_type(spark: SparkSession, root: str) -> DataFrame:
     """Each room code per hotel seen as reserved or assigned code."""
-    return model_for(spark, root).room_type()
+    return model_for(spark, root, lazy=True).room_type()
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
     """Distinct company numbers found in the data; 0 stays 0."""
-    return model_for(spark, root).company()
+    return model_for(spark, root, lazy=True).company()
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """One customer per raw name and email, contact data from the guest's best row."""
-    return model_for(spark, root).customer()
+    return model_for(spark, root, lazy=True).customer()
 
 
 def load_country_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -47,15 +47,22 @@ FACT_COLUMNS = [
 class HotelModel:
     """Lazily builds the model tables from a staging DataFrame (the extract's columns)."""
 
-    def __init__(self, stg: DataFrame, country_codes: DataFrame | None = None):
+    def __init__(self, stg: DataFrame, country_codes: DataFrame | None = None, materialize_steps: bool = True):
+        """materialize_steps writes the small intermediate tables once (members, dimensions,
+        customers) so later joins see their exact sizes and no step is computed twice. A job
+        that only returns one dimension passes False and keeps a single lazy plan."""
         self.stg = stg
         self.country_codes = country_codes
+        self.materialize_steps = materialize_steps
+
+    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+        return materialize(df, label) if self.materialize_steps else df
 
     # ---- shared inputs -------------------------------------------------------------------
     @cached_property
     def all_members(self) -> DataFrame:
         """Category members and room pairs, from one scan, written once (a small table)."""
-        return materialize(dims.model_members(self.stg, CATEGORY_COLUMNS), "members")
+        return self._keep(dims.model_members(self.stg, CATEGORY_COLUMNS), "members")
 
     @cached_property
     def members(self) -> DataFrame:
@@ -79,7 +86,7 @@ class HotelModel:
                  & (F.col("member_key") == UNDEFINED[0].lower()))
         rows = m.where(keep).select("column_name", "member_key", "spelling")
         numbered = assign_dense_ids(rows, ["member_key"], "id", group_cols=["column_name"], buckets=8)
-        return materialize(numbered, "category-dims")
+        return self._keep(numbered, "category-dims")
 
     def _category(self, column: str, id_col: str, name_col: str) -> DataFrame:
         return (self.category_dims.where(F.col("column_name") == column)
@@ -113,16 +120,16 @@ class HotelModel:
     def room_type_keyed(self) -> DataFrame:
         hotels = self.hotel_keyed.select(F.col("member_key").alias("hotel_key"), "hotel_id", "hotel_name")
         rows = self.rooms.join(hotels, "hotel_key", "inner")
-        return materialize(assign_dense_ids(rows, ["hotel_key", "code_key"], "room_id", buckets=8), "room-type")
+        return self._keep(assign_dense_ids(rows, ["hotel_key", "code_key"], "room_id", buckets=8), "room-type")
 
     @cached_property
     def customer_keyed(self) -> DataFrame:
         """Customers with ids, plus the folded parsed-name keys the fact matches on."""
-        members = materialize(dims.customer_rows(self.stg), "customer-members")
+        members = self._keep(dims.customer_rows(self.stg), "customer-members")
         numbered = assign_dense_ids(members, ["name_key", "email_key"], "customer_id")
         keyed = numbered.select("*", tx.fold_text("c_first_name").alias("_cf"),
                                 tx.fold_text("c_last_name").alias("_cl"), tx.fold_text("c_email").alias("_ce"))
-        return materialize(keyed, "customer")
+        return self._keep(keyed, "customer")
 
     # ---- public dimension tables ---------------------------------------------------------
     def market_segment(self) -> DataFrame:
