@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions import text as tx
-from lodgeline.operators.dimensions import input_position
+from lodgeline.operators.dimensions import first_seen, input_position
 
 BOOKING_KEY = ["src_file", "src_line"]
 
@@ -24,8 +24,6 @@ def distinct_bookings(stg: DataFrame, columns: list[str]) -> DataFrame:
 
 def spelling_table(stg: DataFrame, column: str, key_name: str, out: str) -> DataFrame:
     """key (lower-cased value) -> spelling of the earliest row in input order, over all rows."""
-    from lodgeline.operators.dimensions import first_seen
-
     seen = first_seen(stg.where(F.col(column).isNotNull()), [], column)
     return (seen.groupBy(tx.category_key(column).alias(key_name))
             .agg(F.min_by(column, input_position()).alias(out)))

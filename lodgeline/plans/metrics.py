@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 from lodgeline.operators.bookings import attach_spelling, distinct_bookings
-from lodgeline.operators.dimensions import guest_identity
+from lodgeline.operators.dimensions import guest_identity, mapped_value, room_pairs
+from lodgeline.plans.model import SEGMENT_DISCOUNTS
 from lodgeline.sources.tables import read_bookings, read_country_codes
 
 UNDEFINED = "undefined"
@@ -175,8 +176,6 @@ def booking_pace_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 def adr_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     """Average and extreme daily rate per hotel and reserved room type for stayed bookings."""
-    from lodgeline.operators.dimensions import room_pairs
-
     stg = read_bookings(spark, root)
     b = distinct_bookings(stg, ["hotel", "reserved_room_type", "adr", "is_canceled"])
     s = b.where((F.col("is_canceled") == 0) & F.col("reserved_room_type").isNotNull() & F.col("adr").isNotNull())
@@ -390,9 +389,6 @@ FROM {_DISTINCT_BOOKINGS} GROUP BY 1
 def segment_revenue_after_discount(spark: SparkSession, root: str) -> DataFrame:
     """Room revenue of stayed bookings per market segment, gross and net of the segment's fixed
     discount (the discount the segment dimension stores; segments without one keep 0.00)."""
-    from lodgeline.plans.model import SEGMENT_DISCOUNTS
-    from lodgeline.operators.dimensions import mapped_value
-
     stg = read_bookings(spark, root)
     b = distinct_bookings(stg, ["market_segment", "adr", "stays_in_weekend_nights", "stays_in_week_nights",
                                 "is_canceled"]).where(F.col("is_canceled") == 0)
