@@ -79,3 +79,12 @@ def test_country_file_round_trip(spark, tmp_path):
     expected = dimensions.load_country_lookup(spark, table_root("sf0.01")).collect()
     assert as_multiset(got) == as_multiset(expected)
     assert any(r.country_id == "NAM" for r in got)
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from lodgeline.cli import batch_jobs, main
+
+    assert "fact_reservation" in batch_jobs() and "dim_hotel" in batch_jobs()
+    main(["run", "dim_hotel", "--input", table_root("sf0.001"), "--output", str(tmp_path)])
+    written = spark.read.parquet(str(tmp_path / "dim_hotel")).count()
+    assert written == dimensions.dim_hotel(spark, table_root("sf0.001")).count()
