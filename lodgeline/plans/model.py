@@ -14,7 +14,7 @@ from lodgeline.functions import text as tx
 from lodgeline.operators import dimensions as dims
 from lodgeline.operators.joins import default_share, hot_keys_from_counts, salted_join
 from lodgeline.operators.sequence import assign_dense_ids
-from lodgeline.sources.sinks import materialize
+from lodgeline.sources.sinks import ScratchSpace, materialize
 
 # Discount granted per market segment (by name, ignoring case); any other segment gets 0.00.
 SEGMENT_DISCOUNTS = {
@@ -47,16 +47,18 @@ FACT_COLUMNS = [
 class HotelModel:
     """Lazily builds the model tables from a staging DataFrame (the extract's columns)."""
 
-    def __init__(self, stg: DataFrame, country_codes: DataFrame | None = None, materialize_steps: bool = True):
+    def __init__(self, stg: DataFrame, country_codes: DataFrame | None = None, materialize_steps: bool = True,
+                 scratch: ScratchSpace | None = None):
         """materialize_steps writes the small intermediate tables once (members, dimensions,
         customers) so later joins see their exact sizes and no step is computed twice. A job
         that only returns one dimension passes False and keeps a single lazy plan."""
         self.stg = stg
         self.country_codes = country_codes
         self.materialize_steps = materialize_steps
+        self.scratch = scratch
 
     def _keep(self, df: DataFrame, label: str) -> DataFrame:
-        return materialize(df, label) if self.materialize_steps else df
+        return materialize(df, label, self.scratch) if self.materialize_steps else df
 
     # ---- shared inputs -------------------------------------------------------------------
     @cached_property
@@ -246,7 +248,7 @@ class HotelModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        pre = materialize(self.fact_unnumbered(), "fact")
+        pre = materialize(self.fact_unnumbered(), "fact", self.scratch)
         numbered = assign_dense_ids(pre, ["src_file", "src_line", "customer_id"], "reservation_id")
         return numbered.select(*FACT_COLUMNS)
 

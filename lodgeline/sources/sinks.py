@@ -21,13 +21,36 @@ def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+class ScratchSpace:
+    """Records the intermediate folders one run writes, so the run can remove them (and only
+    them) once its outputs are written."""
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def add(self, path: str) -> str:
+        self.paths.append(path)
+        return path
+
+    def clear(self, spark: SparkSession) -> None:
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []
+
+
+def materialize(df: DataFrame, label: str, scratch: ScratchSpace | None = None) -> DataFrame:
     """Write df as Parquet below the shared checkpoint folder and read it back.
 
     Cuts lineage (a lost executor recomputes nothing upstream), fixes nondeterministic
     intermediate results, and gives later joins exact size statistics for broadcast choices.
+    When a ScratchSpace is given, the folder is recorded for removal at the end of the run.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    if scratch is not None:
+        scratch.add(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -98,3 +98,14 @@ def test_odd_lines(spark):
         ("b.csv", 3, good.replace("Ann Lee", ' Ann Lee ')),
     ]
     check(spark, lines)
+
+
+def test_csv_load_writes_staging_and_quarantine(spark, tmp_path):
+    from lodgeline.plans import staging
+
+    root = table_root("odd")
+    paths = staging.write_csv_load(spark, root, str(tmp_path))
+    loaded = spark.read.parquet(paths["staging"]).count()
+    rejected = spark.read.parquet(paths["quarantine"]).count()
+    lines = duck_rows(root, "SELECT count(*) FROM extract_lines WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> ''")[0][0]
+    assert loaded + rejected == lines
