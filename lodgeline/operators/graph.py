@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def propagate_min_labels(labels: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def propagate_min_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """labels(node, label), edges(node, attr): returns (node, label) where label is the smallest
     label of the node's connected component (nodes connected through shared attributes).
 
     Each round moves labels node -> attribute -> node with two aggregations, combined map-side,
     so a hot attribute shared by many nodes is never gathered in one task. Rounds are
-    checkpointed to keep the plan short; the loop ends when no label changes.
+    checkpointed to keep the plan short. The loop runs until no label changes, however long
+    the chains are: each round moves every label at least one link further.
     """
     current = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         attr_min = (edges.join(current, "node").groupBy("attr").agg(F.min("label").alias("label")))
         via_attr = edges.join(attr_min, "attr").select("node", "label")
         nxt = (current.unionByName(via_attr).groupBy("node").agg(F.min("label").alias("label"))

@@ -23,8 +23,9 @@ def link_guest_identities(spark: SparkSession, root: str) -> DataFrame:
             .select(*guest_identity(), tx.phone_digits("phone_number").alias("digits")))
     idents = rows.select("name_key", "email_key").distinct()
     nodes = assign_dense_ids(idents, ["name_key", "email_key"], "node").checkpoint(eager=True)
-    key_label = F.concat(F.col("name_key"), F.lit("|"), F.coalesce(F.col("email_key"), F.lit("")))
-    labels = nodes.select("node", key_label.alias("label"))
+    # Labels are node ids (fixed-width, so each round is a hash aggregation); the component's
+    # smallest key text is taken once at the end.
+    labels = nodes.select("node", F.col("node").alias("label"))
     email = F.trim(F.col("email_key"))
     attrs = rows.select("name_key", "email_key", F.explode(F.array(
         F.when(email.isNotNull() & (email != ""), F.concat(F.lit("e:"), email)),
@@ -34,6 +35,8 @@ def link_guest_identities(spark: SparkSession, root: str) -> DataFrame:
              .select("node", "attr"))
     edges = edges.checkpoint(eager=True)
     comp = propagate_min_labels(labels, edges)
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (nodes.join(comp, "node").join(sizes, "label")
-            .select("name_key", "email_key", F.col("label").alias("cluster_key"), "cluster_size"))
+    key_text = F.concat(F.col("name_key"), F.lit("|"), F.coalesce(F.col("email_key"), F.lit("")))
+    members = nodes.join(comp, "node")
+    clusters = members.groupBy("label").agg(F.min(key_text).alias("cluster_key"),
+                                            F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters, "label").select("name_key", "email_key", "cluster_key", "cluster_size")
