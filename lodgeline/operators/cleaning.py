@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 from lodgeline.operators.dimensions import INPUT_ORDER, first_seen, input_position
+from lodgeline.operators.joins import salted_join
 from lodgeline.operators.sequence import assign_dense_ids
 
 
@@ -120,6 +121,29 @@ def lookup_by_number(df: DataFrame, dim: DataFrame, on: str, dim_key: str, key:
     return df.withColumn("__k", tx.rounded_int_from_text(on)).join(d, "__k", "left").drop("__k")
 
 
+def lookup_customer(df: DataFrame, customer: DataFrame, match: str = "parsed",
+                    salt_source: list[str] = INPUT_ORDER) -> DataFrame:
+    """Left join bookings (name, email) to customers (c_first_name, c_last_name, c_email, or
+    name_key and email_key for match='identity'), ignoring case and accents.
+
+    'parsed' compares parsed first and last names and email and may match several customers;
+    'identity' compares the raw name and email (NULL email a value) and matches at most one.
+    Hot keys of the bookings are spread over several tasks.
+    """
+    if match == "identity":
+        left = df.withColumn("__k1", tx.fold_text("name")).withColumn("__k2", F.coalesce(tx.fold_text("email"), F.lit("\u0000")))
+        right = customer.select(F.col("name_key").alias("__k1"), F.coalesce(F.col("email_key"), F.lit("\u0000")).alias("__k2"),
+                                "customer_id")
+        keys = ["__k1", "__k2"]
+    else:
+        left = (df.withColumn("__k1", tx.fold_text(tx.first_name("name")))
+                .withColumn("__k2", tx.fold_text(tx.last_name("name"))).withColumn("__k3", tx.fold_text("email")))
+        right = customer.select(tx.fold_text("c_first_name").alias("__k1"), tx.fold_text("c_last_name").alias("__k2"),
+                                tx.fold_text("c_email").alias("__k3"), "customer_id")
+        keys = ["__k1", "__k2", "__k3"]
+    return salted_join(left, right, keys, salt_source, how="left").drop(*keys)
+
+
 def lookup_room_roles(df: DataFrame, room_type: DataFrame, hotel_key: str = "hotel_id",
                       roles=(("reserved_room_type", "reserved_room_id"), ("assigned_room_type", "assigned_room_id"))
                       ) -> DataFrame:

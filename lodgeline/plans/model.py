@@ -31,6 +31,9 @@ SEGMENT_DISCOUNTS = {
 MEAL_COSTS = {"bb": "12.99", "fb": "21.99", "hb": "17.99", "sc": "35.00"}
 MEAL_DESCRIPTIONS = {"bb": "Bed and Breakfast", "fb": "Full Board", "hb": "Half Board", "sc": "Self Catering"}
 
+# NULL email is an identity value of its own; identity joins compare it through this marker.
+NULL_EMAIL = "\u0000"
+
 # Category columns that become dimensions, and the sentinel that marks a missing member.
 CATEGORY_COLUMNS = ["market_segment", "distribution_channel", "meal", "customer_type", "hotel"]
 UNDEFINED = ("Undefined",)
@@ -48,7 +51,7 @@ class HotelModel:
     """Lazily builds the model tables from a staging DataFrame (the extract's columns)."""
 
     def __init__(self, stg: DataFrame, country_codes: DataFrame | None = None, materialize_steps: bool = True,
-                 scratch: ScratchSpace | None = None):
+                 scratch: ScratchSpace | None = None, match: str = "parsed"):
         """materialize_steps writes the small intermediate tables once (members, dimensions,
         customers) so later joins see their exact sizes and no step is computed twice. A job
         that only returns one dimension passes False and keeps a single lazy plan."""
@@ -56,6 +59,12 @@ class HotelModel:
         self.country_codes = country_codes
         self.materialize_steps = materialize_steps
         self.scratch = scratch
+        if match not in ("parsed", "identity"):
+            raise ValueError("match is 'parsed' or 'identity'")
+        # 'parsed' matches customers on parsed first name, last name and email, as the source
+        # design does (a guest written with and without a title matches twice); 'identity'
+        # matches on raw name and email and never multiplies a booking.
+        self.match = match
 
     def _keep(self, df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label, self.scratch) if self.materialize_steps else df
@@ -202,6 +211,8 @@ class HotelModel:
             tx.fold_text(tx.first_name("name")).alias("_cf"),
             tx.fold_text(tx.last_name("name")).alias("_cl"),
             tx.fold_text("email").alias("_ce"),
+            F.when(F.col("name").isNotNull(), tx.fold_text("name")).alias("_nk"),
+            F.coalesce(tx.fold_text("email"), F.lit(NULL_EMAIL)).alias("_ek"),
         )
         # Agent and company ids are the numbers themselves: their dimensions hold every number
         # found in the same staging rows, so a lookup join would return the value unchanged.
@@ -242,8 +253,15 @@ class HotelModel:
 
     def fact_unnumbered(self) -> DataFrame:
         """One row per staging row and matching customer (NULL customer when none matches)."""
-        joined = salted_join(self.fact_base(), self.customer_match_keys(), ["_cf", "_cl", "_ce"],
-                             ["src_file", "src_line"], how="left", hot=self.hot_match_keys)
+        if self.match == "identity":
+            ident = self.customer_keyed.select(F.col("name_key").alias("_nk"), "customer_id", "row_count",
+                                               F.coalesce(F.col("email_key"), F.lit(NULL_EMAIL)).alias("_ek"))
+            hot = hot_keys_from_counts(ident, ["_nk", "_ek"], "row_count", default_share(self.stg))
+            joined = salted_join(self.fact_base(), ident.drop("row_count"), ["_nk", "_ek"],
+                                 ["src_file", "src_line"], how="left", hot=hot)
+        else:
+            joined = salted_join(self.fact_base(), self.customer_match_keys(), ["_cf", "_cl", "_ce"],
+                                 ["src_file", "src_line"], how="left", hot=self.hot_match_keys)
         return joined.select(*[c for c in FACT_COLUMNS if c != "reservation_id"])
 
     @cached_property

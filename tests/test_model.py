@@ -184,3 +184,33 @@ def test_probes_misses_and_identity_resolution(spark, folder):
                             "FROM booking_extract WHERE name IS NOT NULL")
     assert_same_rows([(r.src_file, r.src_line, r.name_key, r.email_key) for r in resolved if r.customer_id is not None],
                      named, "identity resolution")
+
+
+def test_identity_match_never_multiplies(spark):
+    from lodgeline.plans.dimensions import model_for
+    from lodgeline.plans.model import HotelModel
+
+    root = table_root("sf0.01")
+    base = model_for(spark, root)
+    model = HotelModel(base.stg, match="identity")
+    fact = model.fact.collect()
+    staged = duck_rows(root, "SELECT count(*) FROM booking_extract")[0][0]
+    assert len(fact) == staged
+    named = duck_rows(root, "SELECT count(*) FROM booking_extract WHERE name IS NOT NULL")[0][0]
+    assert sum(r.customer_id is not None for r in fact) == named
+
+
+def test_lookup_customer_operator(spark):
+    from lodgeline.operators import cleaning as op
+
+    # Made-up guests for the test: one written with and without a title, one with no email.
+    customers = spark.createDataFrame(
+        [(1, "ann lee", "a@x.test", "Ann", "Lee", "a@x.test"), (2, "dr. ann lee", "a@x.test", "Ann", "Lee", "A@x.test"),
+         (3, "bo ng", None, "Bo", "Ng", None)],
+        "customer_id long, name_key string, email_key string, c_first_name string, c_last_name string, c_email string")
+    bookings = spark.createDataFrame([("f", 2, "Dr. Ann Lee", "a@x.test"), ("f", 3, "Bo Ng", None)],
+                                     "src_file string, src_line int, name string, email string")
+    parsed = sorted((r.src_line, r.customer_id) for r in op.lookup_customer(bookings, customers).collect())
+    assert parsed == [(2, 1), (2, 2), (3, None)]
+    ident = sorted((r.src_line, r.customer_id) for r in op.lookup_customer(bookings, customers, "identity").collect())
+    assert ident == [(2, 2), (3, 3)]
