@@ -245,11 +245,15 @@ class HotelModel:
         return hot_keys_from_counts(self.customer_keyed, ["_cf", "_cl", "_ce"], "row_count",
                                     default_share(self.stg))
 
+    @staticmethod
+    def match_key_columns() -> list:
+        """The staging side of the customer match: folded parsed first and last name and email."""
+        return [tx.fold_text(tx.first_name("name")).alias("_cf"), tx.fold_text(tx.last_name("name")).alias("_cl"),
+                tx.fold_text("email").alias("_ce")]
+
     def staging_match_keys(self) -> DataFrame:
-        """The staging side of the customer match: folded parsed names and email per row."""
-        return self.stg.select(tx.fold_text(tx.first_name("name")).alias("_cf"),
-                               tx.fold_text(tx.last_name("name")).alias("_cl"),
-                               tx.fold_text("email").alias("_ce"))
+        """The customer match keys of every staging row."""
+        return self.stg.select(*self.match_key_columns())
 
     def fact_unnumbered(self) -> DataFrame:
         """One row per staging row and matching customer (NULL customer when none matches)."""
