@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 
+# Made-up guest names for the test.
 NAMES = [
     ("Ann Lee", "Ann", "Lee", 2),
     ("Dr. Ann Lee MD", "Ann", "Lee", 4),
@@ -39,6 +40,7 @@ def test_name_parts(spark):
 
 
 def test_fold_text_equates_composed_and_decomposed(spark):
+    # A made-up name for the test.
     composed = "José Ñúñez"
     decomposed = unicodedata.normalize("NFD", composed)
     df = spark.createDataFrame([(composed,), (decomposed,), ("JOSE NUNEZ",), ("Øst ß",), (None,)], "s string")
@@ -49,6 +51,7 @@ def test_fold_text_equates_composed_and_decomposed(spark):
 
 
 def test_card_and_country_rules(spark):
+    # Made-up masked card texts for the test.
     rows = [("************4322\r", "CN"), ("**0012", "tmp"), ("**", ""), (None, None), ("12 34 5", " CN"),
             ("1", "PRT")]
     df = spark.createDataFrame(rows, "card string, country string")
