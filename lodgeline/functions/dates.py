@@ -46,7 +46,7 @@ def departure_date(arrival: Column, weekend="stays_in_weekend_nights", week="sta
     return F.date_add(arrival, stay_nights(weekend, week))
 
 
-STATUS_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+STATUS_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def status_date(c="reservation_status_date") -> Column:

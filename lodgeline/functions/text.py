@@ -49,8 +49,8 @@ def category_key(c) -> Column:
     return F.lower(_col(c))
 
 
-# A decimal number written as text: optional sign, digits, optional fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+# A decimal number written as text: optional sign, digits, optional fraction (\z: the very end).
+DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def is_decimal_text(c) -> Column:

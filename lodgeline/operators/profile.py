@@ -36,7 +36,9 @@ def orphan_values(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -
 
 # Text that stands for a missing value in the extract, compared trimmed and ignoring case.
 SENTINELS = ["undefined", "null", "na", "\\n"]
-WHITESPACE_ONLY = r"^[ \t\r\n]*$"
+# Whitespace for blank and sentinel checks: spaces, tabs and carriage returns.
+WHITESPACE_ONLY = r"^[ \t\r]*\z"
+EDGE_WHITESPACE = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def column_quality(df: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def column_quality(df: DataFrame) -> DataFrame:
         aggs.append(F.count_if(c.isNull()).alias(f"n__{field.name}"))
         if isinstance(field.dataType, T.StringType):
             text_cols.append(field.name)
-            stripped = F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+            stripped = F.regexp_replace(c, EDGE_WHITESPACE, "")
             aggs.append(F.count_if(c.rlike(WHITESPACE_ONLY)).alias(f"b__{field.name}"))
             aggs.append(F.count_if(F.lower(stripped).isin(*SENTINELS)).alias(f"s__{field.name}"))
     wide = df.agg(*aggs)

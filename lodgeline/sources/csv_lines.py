@@ -49,7 +49,7 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its fields: src_file, src_line, field_count, reason, and the typed
     36 booking columns. reason is NULL for a loadable line, 'field_count' or 'type' otherwise."""
-    record = F.regexp_replace(F.col("line"), "\r$", "")
+    record = F.regexp_replace(F.col("line"), r"\r\z", "")
     records = (lines.where(F.col("line_no") != 1)
                .select("src_file", F.col("line_no").alias("src_line"), record.alias("record"))
                .where(F.col("record") != ""))

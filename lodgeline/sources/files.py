@@ -22,7 +22,7 @@ def parse_csv_files(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("src_file"),
         F.lit(None).cast("int").alias("src_line"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("record"))
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("record"))
     return parse_records(text.where((F.col("record") != "") & (F.col("record") != HEADER)))
 
 
