@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions import text as tx
-from lodgeline.operators.sequence import assign_dense_ids
 
 # Input order of the extract: file name (byte order), then line number.
 INPUT_ORDER = ["src_file", "src_line"]
@@ -42,16 +41,6 @@ def category_members(stg: DataFrame, columns: list[str]) -> DataFrame:
                  F.sum("__rows").alias("row_count")))
 
 
-def category_dimension(members: DataFrame, column: str, id_col: str, name_col: str,
-                       excluded: tuple[str, ...] = ()) -> DataFrame:
-    """Dimension rows for one profiled column: id_col (1..n), name_col, plus member_key."""
-    rows = members.where(F.col("column_name") == column)
-    if excluded:
-        rows = rows.where(~F.col("member_key").isin(*[e.lower() for e in excluded]))
-    rows = rows.select("member_key", F.col("spelling").alias(name_col))
-    return assign_dense_ids(rows, ["member_key"], id_col, buckets=8)
-
-
 def mapped_value(key: Column, mapping: dict[str, str], default: str) -> Column:
     """Look key up in a fixed mapping (keys lower-case), falling back to default."""
     pairs = []
@@ -146,8 +135,3 @@ def customer_rows(stg: DataFrame) -> DataFrame:
         tx.repair_country("w.country").alias("country_id"),
     )
     return rows
-
-
-def customer_dimension(stg: DataFrame) -> DataFrame:
-    """The customer dimension: one row per identity, ids 1..N."""
-    return assign_dense_ids(customer_rows(stg), ["name_key", "email_key"], "customer_id")

@@ -88,3 +88,41 @@ def test_command_line_runs_a_job(spark, tmp_path):
     main(["run", "dim_hotel", "--input", table_root("sf0.001"), "--output", str(tmp_path)])
     written = spark.read.parquet(str(tmp_path / "dim_hotel")).count()
     assert written == dimensions.dim_hotel(spark, table_root("sf0.001")).count()
+
+
+def test_date_and_text_operators(spark):
+    import datetime as d
+
+    # Made-up booking rows for the test.
+    df = spark.createDataFrame([(2016, "February", 28, 59, 1, 2, "Dr. Ann Lee MD", "cn", " 2.0", "2023-4-1")],
+                               "y int, m string, dd int, lead_time int, stays_in_weekend_nights int, "
+                               "stays_in_week_nights int, name string, country string, children string, s string")
+    out = op.assemble_date(df, "y", "m", "dd", "arrival_date")
+    out = op.derive_booking_date(out)
+    out = op.derive_departure_date(out)
+    out = op.cast_status_date(out, "s")
+    out = op.split_person_name(out, "name")
+    out = op.normalize_country(out, "country", "country_id")
+    out = op.blank_to_zero(out, "children")
+    out = op.backfill_column(out, "y", F.col("y") + 1)
+    r = out.first()
+    assert (r.arrival_date, r.booking_date, r.departure_date, r.status_date) == (
+        d.date(2016, 2, 28), d.date(2015, 12, 31), d.date(2016, 3, 2), d.date(2023, 4, 1))
+    assert (r.first_name, r.last_name, r.country_id, r.children, r.y) == ("Ann", "Lee", "CHN", 2, 2017)
+    names = spark.createDataFrame([("f", 3, "DIRECT"), ("f", 2, "Direct"), ("e", 9, "Groups")],
+                                  "src_file string, src_line int, seg string")
+    assert sorted(r.name for r in op.earliest_spelling(names, "seg", "name").collect()) == ["Direct", "Groups"]
+    ranked = op.top_k(names, [F.col("src_line").desc()], 2).collect()
+    assert [(r.rank_no, r.src_line) for r in ranked] == [(1, 9), (2, 3)]
+    ids = op.assign_surrogate_keys(names, ["src_file", "src_line"], "id").collect()
+    assert sorted(r.id for r in ids) == [1, 2, 3]
+
+
+def test_staging_and_country_tables_are_written(spark, tmp_path):
+    root = table_root("sf0.001")
+    path = staging.write_staging(spark, root, str(tmp_path))
+    staged = spark.read.parquet(path)
+    assert staged.columns[0] == "src_row" and staged.count() == duck_rows(root, "SELECT count(*) FROM booking_extract")[0][0]
+    country = spark.read.parquet(staging.load_country_table(spark, root, str(tmp_path)))
+    assert country.count() == 250
+    assert files.scan_table(spark, str(tmp_path), "country").count() == 250
