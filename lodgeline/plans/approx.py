@@ -51,8 +51,8 @@ def approx_frequent_agents(spark: SparkSession, root: str, min_share: float = 0.
     b = distinct_bookings(read_bookings(spark, root), ["agent"])
     counts = (b.select(tx.rounded_int_from_text("agent").alias("agent_id")).where(F.col("agent_id").isNotNull())
               .groupBy("agent_id").agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n").alias("total"))
-    # One-row total attached through a constant key (a one-row broadcast, not a cross product).
-    with_total = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    return (with_total.where(F.col("n") >= F.col("total") * min_share)
+    counts = counts.persist()
+    # The total is one number, fetched once; the threshold then filters the per-agent counts.
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return (counts.where(F.col("n") >= F.lit(total * min_share))
             .select("agent_id", F.col("n").cast("double").alias("approx_bookings")))
