@@ -39,3 +39,18 @@ def test_ordered_ids_follow_the_order(spark):
     assert [r.n for r in out] == list(range(1, len(out) + 1))
     keys = [(r.file, r.line) for r in out]
     assert keys == sorted(keys)
+
+
+def test_staging_numbers_follow_file_and_line(spark):
+    import os
+
+    from lodgeline.plans.staging import stage_bookings
+    from tests.conftest import duck_rows
+
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        got = sorted((r.src_row, r.src_file, r.src_line)
+                     for r in stage_bookings(spark, root).select("src_row", "src_file", "src_line").collect())
+        expected = duck_rows(root, "SELECT row_number() OVER (ORDER BY src_file, src_line), src_file, src_line "
+                                   "FROM booking_extract ORDER BY 1")
+        assert got == [tuple(e) for e in expected], folder
