@@ -78,14 +78,21 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+# Inputs up to this size that scan as fewer tasks than there are cores are spread over all cores.
+SPREAD_MAX_BYTES = 2 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer tasks than the cluster has cores (one large row
-    group, say) over all cores. Inputs of many files or row groups are returned unchanged, so
-    at scale this adds no shuffle."""
+    """Spread a small input that scans as fewer tasks than the cluster has cores (one large row
+    group, say) over all cores. Large inputs, or inputs with enough splits, are returned
+    unchanged, so at scale this adds no shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def read_bookings(spark: SparkSession, root: str) -> DataFrame:
