@@ -1,34 +1,46 @@
-"""File sources and sinks: the booking CSV file, the country lookup file, model tables."""
+"""File sources: booking CSV files, the country lookup file, written model tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeline.sources.csv_lines import accepted_rows, parse_records
-from lodgeline.sources.tables import BOOKING_FIELDS
+from lodgeline.sources.csv_lines import accepted_rows, parse_export_lines, rejected_lines
+from lodgeline.sources.sinks import materialize
 
-HEADER = ",".join(n for n, _ in BOOKING_FIELDS)
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as (src_file, line_no, line), the shape of the export-lines table.
 
-
-def parse_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Booking CSV files read as text lines (split across tasks) and parsed like export lines.
-
-    Header lines (the 36 column names) and empty lines are skipped; one trailing carriage return
-    is dropped. Rows carry src_file; line numbers are not known to a split text scan, so
-    src_line is NULL. Quoted fields holding line breaks are not supported.
+    Files are read in splits across tasks. A line belongs to the split it starts in, so its
+    number is the count of lines in the file's earlier splits plus its position in its own
+    split: per-split line counts (a table of one row per split) are prefix-summed per file and
+    joined back. Lines are separated by LF only; a trailing CR stays on the line.
     """
-    text = spark.read.text(path).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("src_file"),
-        F.lit(None).cast("int").alias("src_line"),
-        F.regexp_replace(F.col("value"), r"\r\z", "").alias("record"))
-    return parse_records(text.where((F.col("record") != "") & (F.col("record") != HEADER)))
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_name").alias("src_file"),
+                   F.col("_metadata.file_block_start").alias("__block"),
+                   F.monotonically_increasing_id().alias("__pos"), F.col("value").alias("line")))
+    # Positions come from the scan's own partitioning; writing the scan once fixes them.
+    scratch = materialize(raw, "csv-lines")
+    splits = scratch.groupBy("src_file", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    per_file = Window.partitionBy("src_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("src_file", "__block", "__first",
+                            F.coalesce(F.sum("__n").over(per_file), F.lit(0)).alias("__before"))
+    numbered = scratch.join(offsets, ["src_file", "__block"])
+    line_no = (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("int")
+    return numbered.select("src_file", line_no.alias("line_no"), "line")
 
 
 def load_staging_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed staging rows from booking CSV files; malformed lines are left out."""
-    return accepted_rows(parse_csv_files(spark, path)).drop("src_line")
+    """Typed staging rows from booking CSV files, with file name and line number; the header
+    line of each file, empty lines and malformed lines are left out (see rejected_csv_lines)."""
+    return accepted_rows(parse_export_lines(read_csv_lines(spark, path)))
+
+
+def rejected_csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of booking CSV files that load_staging_csv rejects, with the reason."""
+    return rejected_lines(parse_export_lines(read_csv_lines(spark, path)))
 
 
 def load_country_file(spark: SparkSession, path: str) -> DataFrame:

@@ -62,8 +62,20 @@ def test_csv_file_round_trip(spark, tmp_path):
     for f, content in by_file.items():
         with open(os.path.join(tmp_path, f), "w", encoding="utf-8", newline="") as out:
             out.write("\n".join(content))
-    got = files.load_staging_csv(spark, str(tmp_path)).collect()
-    expected = staging.load_booking_csv(spark, table_root("sf0.01")).drop("src_line").collect()
+    # Small splits, so most files are read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = files.read_csv_lines(spark, str(tmp_path)).collect()
+        got = files.load_staging_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    last = {}
+    for f, n, _ in lines:
+        last[f] = max(last.get(f, 0), n)
+    # A file that ends with a line break has no empty last line to read back.
+    kept = [(f, n, line) for f, n, line in lines if not (line == "" and n == last[f])]
+    assert as_multiset(back) == as_multiset(kept)
+    expected = staging.load_booking_csv(spark, table_root("sf0.01")).collect()
     assert as_multiset(got) == as_multiset(expected)
 
 
