@@ -133,14 +133,19 @@ class HotelModel:
         rows = self.rooms.join(hotels, "hotel_key", "inner")
         return self._keep(assign_dense_ids(rows, ["hotel_key", "code_key"], "room_id", buckets=8), "room-type")
 
+    @cached_property
+    def customer_members(self) -> DataFrame:
+        """Customers without ids, with the folded parsed-name keys the fact matches on."""
+        members = dims.customer_rows(self.stg).select(
+            "*", tx.fold_text("c_first_name").alias("_cf"), tx.fold_text("c_last_name").alias("_cl"),
+            tx.fold_text("c_email").alias("_ce"))
+        return self._keep(members, "customer-members")
+
     @cached_property
     def customer_keyed(self) -> DataFrame:
         """Customers with ids, plus the folded parsed-name keys the fact matches on."""
-        members = self._keep(dims.customer_rows(self.stg), "customer-members")
-        numbered = assign_dense_ids(members, ["name_key", "email_key"], "customer_id")
-        keyed = numbered.select("*", tx.fold_text("c_first_name").alias("_cf"),
-                                tx.fold_text("c_last_name").alias("_cl"), tx.fold_text("c_email").alias("_ce"))
-        return self._keep(keyed, "customer")
+        numbered = assign_dense_ids(self.customer_members, ["name_key", "email_key"], "customer_id")
+        return self._keep(numbered, "customer")
 
     # ---- public dimension tables ---------------------------------------------------------
     def market_segment(self) -> DataFrame:
@@ -242,7 +247,7 @@ class HotelModel:
         The match key is a function of the guest identity, so the rows per key are the summed
         row counts of the customers holding it: no extra pass over the staging rows is needed.
         """
-        return hot_keys_from_counts(self.customer_keyed, ["_cf", "_cl", "_ce"], "row_count",
+        return hot_keys_from_counts(self.customer_members, ["_cf", "_cl", "_ce"], "row_count",
                                     default_share(self.stg))
 
     @staticmethod
@@ -285,9 +290,9 @@ def customer_match_counts(model: HotelModel, rows: DataFrame) -> DataFrame:
     """rows (with _cf, _cl, _ce match keys) plus `matches`: how many customers each row matches.
 
     Customers are first counted per match key, so the join cannot multiply rows; hot keys of
-    the staging side are spread over several tasks.
+    the staging side are spread over several tasks. Counting needs no customer ids.
     """
-    counts = model.customer_match_keys().groupBy("_cf", "_cl", "_ce").agg(F.count(F.lit(1)).alias("matches"))
+    counts = model.customer_members.groupBy("_cf", "_cl", "_ce").agg(F.count(F.lit(1)).alias("matches"))
     joined = salted_join(rows, counts, ["_cf", "_cl", "_ce"], ["src_file", "src_line"], how="left",
                          hot=model.hot_match_keys)
     return joined.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
