@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at
 # runtime (broadcast only when a shuffle stage turns out small, split skewed join partitions),
-# and timestamps carry no zone.
+# timestamps carry no zone, and checkpoint files of iterative jobs are removed once unreferenced.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
