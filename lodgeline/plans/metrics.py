@@ -9,7 +9,7 @@ from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 from lodgeline.operators.bookings import attach_spelling, distinct_bookings
 from lodgeline.operators.dimensions import guest_identity, mapped_value, room_pairs
-from lodgeline.plans.model import SEGMENT_DISCOUNTS
+from lodgeline.plans.model import MEAL_COSTS, SEGMENT_DISCOUNTS
 from lodgeline.sources.tables import read_bookings, read_country_codes
 
 UNDEFINED = "undefined"
@@ -415,3 +415,26 @@ SELECT names.segment, stays, coalesce(d.discount, 0)::DECIMAL(3,2), gross_revenu
        (gross_revenue * (1 - coalesce(d.discount, 0)))::DECIMAL(22,2) net_revenue
 FROM g LEFT JOIN d USING (k) LEFT JOIN names USING (k)
 """
+
+
+def meal_revenue_by_hotel(spark: SparkSession, root: str) -> DataFrame:
+    """Board revenue of stayed bookings per hotel and arrival month, pricing each booked meal plan
+    at the meal dimension's cost per adult and night (codes without a cost add 0.00)."""
+    stg = read_bookings(spark, root)
+    s = _stay_rows(stg, ["meal", "adults"]).where((F.col("is_canceled") == 0) & F.col("arrival_date").isNotNull())
+    cost = mapped_value(tx.category_key("meal"), MEAL_COSTS, "0.00").cast("decimal(5,2)")
+    board = F.coalesce(cost * F.col("adults").cast("decimal(10,0)") * F.col("nights").cast("decimal(10,0)"), F.lit(0))
+    agg = (s.groupBy("_h", dt.month_start("arrival_date").alias("arrival_month"))
+           .agg(F.count(F.lit(1)).alias("stays"), F.sum(board).cast("decimal(22,2)").alias("meal_revenue")))
+    out = attach_spelling(agg, stg, "hotel", "_h", "hotel")
+    return out.select("hotel", "arrival_month", "stays", "meal_revenue")
+
+
+MEAL_REVENUE_SQL = f"""
+WITH s AS (SELECT * FROM {_STAYS} WHERE is_canceled = 0 AND arrival_date IS NOT NULL),
+g AS (SELECT hk, date_trunc('month', arrival_date)::DATE arrival_month, count(*) stays,
+             sum(coalesce(CASE lower(meal) WHEN 'bb' THEN 12.99 WHEN 'fb' THEN 21.99 WHEN 'hb' THEN 17.99
+                                           WHEN 'sc' THEN 35.00 ELSE 0.00 END * adults * nights, 0))::DECIMAL(22,2) meal_revenue
+      FROM s GROUP BY 1, 2)
+SELECT n.hotel, arrival_month, stays, meal_revenue FROM g LEFT JOIN {_HOTEL_NAMES} n USING (hk)
+"""

@@ -30,6 +30,7 @@ CASES = [
     (metrics.top_guests_by_revenue, metrics.TOP_GUESTS_SQL),
     (metrics.cancellation_by_lead_time_band, metrics.LEAD_TIME_BAND_SQL),
     (metrics.segment_revenue_after_discount, metrics.SEGMENT_NET_REVENUE_SQL),
+    (metrics.meal_revenue_by_hotel, metrics.MEAL_REVENUE_SQL),
     (profiling.profile_distinct_values, profiling.DISTINCT_CATEGORY_VALUES_SQL),
     (profiling.profile_room_coverage, profiling.ROOM_COVERAGE_SQL),
     (profiling.profile_orphan_countries, profiling.ORPHAN_COUNTRIES_SQL),
