@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions import text as tx
 from lodgeline.operators.dimensions import guest_identity
-from lodgeline.operators.graph import propagate_min_labels
+from lodgeline.operators.graph import connected_components
 from lodgeline.operators.sequence import assign_dense_ids
 from lodgeline.session import checkpoint_root
 from lodgeline.sources.tables import read_bookings
@@ -23,20 +23,19 @@ def link_guest_identities(spark: SparkSession, root: str) -> DataFrame:
             .select(*guest_identity(), tx.phone_digits("phone_number").alias("digits")))
     idents = rows.select("name_key", "email_key").distinct()
     nodes = assign_dense_ids(idents, ["name_key", "email_key"], "node").checkpoint(eager=True)
-    # Labels are node ids (fixed-width, so each round is a hash aggregation); the component's
-    # smallest key text is taken once at the end.
-    labels = nodes.select("node", F.col("node").alias("label"))
     email = F.trim(F.col("email_key"))
     attrs = rows.select("name_key", "email_key", F.explode(F.array(
         F.when(email.isNotNull() & (email != ""), F.concat(F.lit("e:"), email)),
         F.when(F.length("digits") >= MIN_PHONE_DIGITS, F.concat(F.lit("p:"), F.col("digits"))))).alias("attr"))
     attrs = attrs.where(F.col("attr").isNotNull()).distinct()
     edges = (attrs.join(nodes, [attrs.name_key == nodes.name_key, attrs.email_key.eqNullSafe(nodes.email_key)])
-             .select("node", "attr"))
-    edges = edges.checkpoint(eager=True)
-    comp = propagate_min_labels(labels, edges)
+             .select("node", "attr")).checkpoint(eager=True)
+    # Everyone who shares an attribute is linked to the attribute's first identity: a star, never all pairs.
+    first = edges.groupBy("attr").agg(F.min("node").alias("first"))
+    stars = edges.join(first, "attr").select(F.col("node").alias("u"), F.col("first").alias("v"))
+    comp = connected_components(stars)
     key_text = F.concat(F.col("name_key"), F.lit("|"), F.coalesce(F.col("email_key"), F.lit("")))
-    members = nodes.join(comp, "node")
+    members = nodes.join(comp, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     clusters = members.groupBy("label").agg(F.min(key_text).alias("cluster_key"),
                                             F.count(F.lit(1)).alias("cluster_size"))
     return members.join(clusters, "label").select("name_key", "email_key", "cluster_key", "cluster_size")
