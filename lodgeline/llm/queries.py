@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import packing, simhash, substring_dedup, tokenize
+from lodgeline.llm import language_model, line_dedup, packing, quality_classifier, quality_rules, simhash, substring_dedup, tokenize, toxicity, vector_search
 from lodgeline.session import share_package
 from lodgeline.sources.tables import table_path
 
@@ -23,7 +23,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
-    return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, distance=3)
+    return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, distance=3).select("doc_id", "fingerprint", "component_id")
 
 
 def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -40,3 +40,42 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     pieces = packing.token_pieces(read(spark, root, "documents"), tokenizer, capacity=2048)
     packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = toxicity.toxicity_scores(documents, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding, by inner product of components in steps of 1/64."""
+    rows = read(spark, root, "embeddings").where("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))")
+    steps = rows.select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector"))
+    return vector_search.exact_neighbours(steps, F.col("vec_id") % 20 == 0, k=20)
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    found = quality_rules.quality_verdicts(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, by a model of six sevenths of them."""
+    return language_model.text_scores(read(spark, root, "documents"), "crc32(cast(doc_id AS string)) % 7 = 2")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document repeat an earlier line, up to two edits, and a digest of the rest."""
+    found = line_dedup.remove_repeated_lines(read(spark, root, "documents"), edits=2)
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its content and by its page, learned from the labels of three quarters."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = quality_classifier.quality_scores(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
+    return scores.withColumn("held_out", held_out).withColumn("kept", F.col("quality") >= 0.5)

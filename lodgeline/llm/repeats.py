@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame
 
 from lodgeline.llm.words import mixed
 
-PLACE_SCHEMA = "key long, doc long, twin int, place int, known boolean"
+PLACE_SCHEMA = "key long, doc long, place long"
 
 
-def places(keys: np.ndarray, docs: np.ndarray, twins: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def places(keys: np.ndarray, docs: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """Rows of PLACE_SCHEMA for one batch of texts, combined before they travel.
 
-    A key seen twice in the batch is known to repeat. Only its first row keeps the key, for the sake of other
-    batches; the rest get keys of their own. However often a key occurs, one row of a batch meets the others.
+    A key seen twice in the batch is known to repeat, which the lowest bit of `place` then says. Only its first
+    row keeps the key, for the sake of other batches; the rest get keys of their own. However often a key
+    occurs, one row of a batch meets the others.
     """
     _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     later = first[inverse] != np.arange(len(keys))
-    own = mixed(keys ^ mixed(docs.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(40)) + np.uint64(1)))
-    return pa.record_batch({
-        "key": np.where(later, own, keys).view(np.int64), "doc": docs, "twin": twins.astype(np.int32),
-        "place": place.astype(np.int32), "known": counts[inverse] > 1})
+    own = mixed(keys ^ mixed(docs.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(20)) + np.uint64(1)))
+    return pa.record_batch({"key": np.where(later, own, keys).view(np.int64), "doc": docs,
+                            "place": place.astype(np.int64) << 1 | (counts[inverse] > 1)})
+
+
+def _found(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({"doc": rows["doc"], "place": rows["place"].to_numpy() >> 1})
 
 
 def _repeating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,13 +39,30 @@ def _repeating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
         keys = rows["key"].to_numpy()
         equal = keys[1:] == keys[:-1]
-        keep = rows["known"].to_numpy(zero_copy_only=False)[:-1] | equal | np.concatenate([[same], equal])[:len(equal)]
-        yield rows.slice(0, len(equal)).filter(pa.array(keep)).select(["doc", "twin", "place"])
+        known = rows["place"].to_numpy()[:-1] & 1 == 1
+        keep = known | equal | np.concatenate([[same], equal])[:len(equal)]
+        yield _found(rows.slice(0, len(equal)).filter(pa.array(keep)))
         held, same = rows.slice(len(equal)), bool(equal[-1]) if len(equal) else same
-    if held is not None and (same or held["known"][0].as_py()):
-        yield held.select(["doc", "twin", "place"])
+    if held is not None and (same or held["place"][0].as_py() & 1):
+        yield _found(held)
 
 
 def repeated_places(rows: DataFrame) -> DataFrame:
-    """doc, twin and place of the rows of PLACE_SCHEMA whose key occurs elsewhere too."""
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeating, "doc long, twin int, place int")
+    """doc and place of the rows of PLACE_SCHEMA whose key occurs elsewhere too."""
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeating, "doc long, place long")
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str = "key") -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by key, in tables that end where a key does, with the bounds of each key's rows."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        keys = rows[key].to_numpy()
+        cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+        held = rows.slice(int(cuts[-1]))  # the last key may go on in the next batch
+        if len(cuts) > 1:
+            yield rows.slice(0, int(cuts[-1])).combine_chunks(), cuts
+    if held is not None:
+        yield held.combine_chunks(), np.array([0, held.num_rows])

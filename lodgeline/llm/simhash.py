@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.words import slices
+from lodgeline.llm.repeats import runs
+from lodgeline.llm.words import slices, text_twin
 from lodgeline.operators.graph import connected_components
 from lodgeline.sources.sinks import materialize
 
@@ -38,14 +39,15 @@ def fingerprint(words: list[bytes], shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the fingerprint (long) of the lower-cased words of every text; no words give 0."""
+    """doc_id, twin (a hash of the text) and the fingerprint (long) of the lower-cased words of every text; no words give 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             found = [fingerprint((text or b"").lower().split(), shingle) for text in texts]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(found, pa.int64())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "twin": batch["twin"], "fingerprint": pa.array(found, pa.int64())})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_twin().alias("twin")).mapInArrow(
+        run, "doc_id long, twin int, fingerprint long")
 
 
 def links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -68,16 +70,8 @@ def links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
 
 def _links_of_lists(distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for last, batch in _with_end(batches):
-            rows = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
-            keys = rows["key"].to_numpy()
-            prints = rows["fingerprint"].to_numpy().view(np.uint64)
-            cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-            if not last:  # the list at the end may go on in the next batch
-                held = rows.slice(int(cuts[-2])).to_batches()[0]
-                cuts = cuts[:-1]
-            found = []
+        for rows, cuts in runs(batches):
+            prints, found = rows["fingerprint"].to_numpy().view(np.uint64), []
             for k in np.flatnonzero(np.diff(cuts) > 1):
                 found += links(np.unique(prints[cuts[k]:cuts[k + 1]]), distance)
             pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
@@ -86,20 +80,8 @@ def _links_of_lists(distance: int):
     return run
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
-    """Batches that have rows, each with whether it is the last."""
-    before = None
-    for batch in batches:
-        if batch.num_rows:
-            if before is not None:
-                yield False, before
-            before = batch
-    if before is not None:
-        yield True, before
-
-
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """doc_id, fingerprint (16 hexadecimal digits) and component_id of every row of documents.
+    """doc_id, fingerprint (16 hexadecimal digits), component_id and twin (a hash of the text) of every row of documents.
 
     Fingerprints that differ in at most `distance` (0 to 3) bits are linked; component_id is the smallest
     doc_id that links reach. Null texts and texts without words share the fingerprint zero. Copies meet as one
@@ -119,4 +101,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
     labelled = first.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     ids = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     return (found.join(labelled.join(ids, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "twin"))
+
+
+def first_of_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of documents with one row for each group of near copies: that with the smallest doc_id, a null
+    one only if no other has an id. All columns stay."""
+    groups = near_duplicates(documents, shingle, distance)
+    key = F.coalesce("component_id", F.conv("fingerprint", 16, -10).cast("long"))
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "twin")
+    first = groups.groupBy(F.col("component_id").isNull(), key).agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("__first"), F.col("first.twin").alias("__twin")).distinct()
+    kept = documents.withColumn("__text", text_twin())
+    kept = kept.join(first, F.col("doc_id").cast("long").eqNullSafe(F.col("__first")) & (F.col("__text") == F.col("__twin")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__text"]).drop("__text")

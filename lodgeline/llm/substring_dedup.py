@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.llm.repeats import PLACE_SCHEMA, places, repeated_places
-from lodgeline.llm.words import positions, slices, window_hashes, with_row_key, word_codes, word_hashes
+from lodgeline.llm.words import carried_columns, carried_schema, positions, slices, window_hashes, with_row_key, word_codes, word_hashes
 
 # Perfect difference sets: every difference modulo the period occurs between two members.
 COVERS = {1: [0], 3: [0, 1], 7: [0, 1, 3], 13: [0, 1, 3, 9], 21: [0, 1, 4, 14, 16], 31: [0, 1, 3, 8, 12, 18]}
@@ -41,7 +41,7 @@ def _anchor_rows(window: int):
             owner, place = positions(counts)
             hashes = window_hashes(word_hashes(words)[codes], length)
             at = np.flatnonzero(covered[place % period] & (place + length <= counts[owner]) & (counts[owner] >= window))
-            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], batch["twin"].to_numpy()[owner[at]], place[at])
+            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], place[at])
 
     return run
 
@@ -56,26 +56,31 @@ def _window_rows(window: int):
             hashes = window_hashes(word_hashes(words)[codes], window)
             # Windows that hold a repeated anchor: they start up to period - 1 words before it.
             starts = np.cumsum(counts) - counts
-            marks = batch["places"].flatten().to_numpy() + np.repeat(starts, batch["places"].value_lengths().to_numpy())
+            text = np.repeat(np.arange(len(counts)), batch["places"].value_lengths().to_numpy())
+            marks = batch["places"].flatten().to_numpy()
+            inside = marks < counts[text]  # another text with the same doc_id may be longer
+            marks = marks[inside] + starts[text[inside]]
             edges = np.zeros(len(place) + 1, np.int64)
             np.add.at(edges, np.maximum(marks - period + 1, starts[owner[marks]]), 1)
             np.add.at(edges, marks + 1, -1)
             at = np.flatnonzero((np.cumsum(edges)[:-1] > 0) & (place + window <= counts[owner]))
-            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], batch["twin"].to_numpy()[owner[at]], place[at])
+            twin = batch["twin"].to_numpy().astype(np.int64)[owner[at]]
+            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], twin << 32 | place[at])
 
     return run
 
 
-def _cut(window: int, keep_layout: bool):
+def _cut(window: int, keep_layout: bool, carried: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, totals, removed = [], [], []
-            for text, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"]):
+            for text, twin, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["twin"].to_pylist(), batch["places"]):
                 words = text.split()
                 totals.append(len(words))
                 if found.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(found.values.to_numpy())
+                    at = found.values.to_numpy()
+                    at = np.unique(at[at >> 32 == twin] & 0xFFFFFFFF)
                     edges[at] += 1
                     edges[at + window] -= 1
                     stay = np.flatnonzero(np.cumsum(edges)[:-1] == 0).tolist()
@@ -89,27 +94,28 @@ def _cut(window: int, keep_layout: bool):
                 kept.append(text)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "twin": batch["twin"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
-                "n_words": np.array(totals, np.int64), "n_removed": np.array(removed, np.int64)})
+                "n_words": np.array(totals, np.int64), "n_removed": np.array(removed, np.int64)} | carried_columns(batch, carried))
 
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_layout: bool = False) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_layout: bool = False, carried: list[str] = ()) -> DataFrame:
     """doc_id, twin, text, n_words and n_removed of every row of documents.
 
     A word goes if a window of `window` words covers it whose word sequence also starts anywhere else, in the
     same text or another; all windows are judged on the input, so no occurrence of a repeated passage stays.
     The text that stays is joined by single spaces, or keeps its white space (keep_layout). Null and short
     texts have no window and lose nothing. `twin` is a hash of the input text; it tells rows apart that share
-    a doc_id. Other columns are ignored. Windows are compared by 64-bit hashes.
+    a doc_id. Columns named in
+    `carried` follow; others are ignored. Windows are compared by 64-bit hashes.
 
     Two narrow shuffles carry hashes and places, one carries the texts, read by both joins.
     """
-    rows = with_row_key(documents)
-    placed = rows.repartition("doc", "twin")
-    for_doc = lambda found: found.groupBy("doc", "twin").agg(F.collect_list("place").alias("places"))
-    anchors = repeated_places(rows.select("text", "doc", "twin").mapInArrow(_anchor_rows(window), PLACE_SCHEMA))
-    windows = placed.join(for_doc(anchors), ["doc", "twin"]).select("doc_id", "text", "doc", "twin", "places")
+    rows = with_row_key(documents, carried)
+    placed = rows.repartition("doc")
+    for_doc = lambda found: found.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    anchors = repeated_places(rows.select("text", "doc").mapInArrow(_anchor_rows(window), PLACE_SCHEMA))
+    windows = placed.join(for_doc(anchors), "doc")
     found = repeated_places(windows.mapInArrow(_window_rows(window), PLACE_SCHEMA))
-    return (placed.join(for_doc(found), ["doc", "twin"], "left").select("doc_id", "text", "doc", "twin", "places")
-            .mapInArrow(_cut(window, keep_layout), "doc_id long, twin int, text string, n_words long, n_removed long"))
+    return (placed.join(for_doc(found), "doc", "left")
+            .mapInArrow(_cut(window, keep_layout, list(carried)), "doc_id long, twin int, text string, n_words long, n_removed long" + carried_schema(documents, carried)))

@@ -17,12 +17,25 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def with_row_key(documents: DataFrame) -> DataFrame:
-    """doc_id and text with a key that tells rows apart, also where doc_id repeats or is null: `doc`, the id
-    or the smallest long, and `twin`, a hash of the text. Rows equal in both columns count as two places of
-    one document."""
-    return documents.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash("text").alias("twin"))
+def with_row_key(documents: DataFrame, carried: list[str] = ()) -> DataFrame:
+    """doc_id and text with a key for the row: `doc`, the id (or a hash of the text, where it is null), and
+    `twin`, a 30-bit hash of the text that tells apart rows with one doc_id. Rows equal in both columns count
+    as two places of one document. Carried columns come along as c0, c1 and so on."""
+    extra = [F.col(f"`{name}`").alias(f"c{k}") for k, name in enumerate(carried)]
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *extra).select(
+        "doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("doc"), text_twin().alias("twin"), *[f"c{k}" for k in range(len(extra))])
+
+
+def text_twin() -> Column:
+    return F.hash(F.coalesce("text", F.lit(""))).bitwiseAND((1 << 30) - 1)
+
+
+def carried_schema(documents: DataFrame, carried: list[str]) -> str:
+    return "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in carried)
+
+
+def carried_columns(batch: pa.RecordBatch, carried: list[str]) -> dict[str, pa.Array]:
+    return {name: batch[f"c{k}"] for k, name in enumerate(carried)}
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -74,7 +87,3 @@ def positions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every word in a row of texts: the number of its text, and its place there."""
     owner = np.repeat(np.arange(len(counts)), counts)
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-
-
-def signed_hash_bucket(column: Column, buckets: int) -> Column:
-    return F.pmod(column, F.lit(buckets)).cast("int")
