@@ -22,6 +22,18 @@ from lodgeline.llm.words import carried_columns, carried_schema, positions, slic
 from lodgeline.sources.sinks import materialize
 
 
+def common_start(a: str, b: str) -> int:
+    """The number of letters that both texts begin with, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether at most `edits` insertions, deletions and replacements turn one text into the other.
 
@@ -31,8 +43,12 @@ def within(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    if not edits:
-        return a == b
+    same = common_start(a, b)
+    a, b = a[same:][::-1], b[same:][::-1]
+    same = common_start(a, b)
+    a, b = a[same:], b[same:]
+    if not edits or not a or not b:
+        return len(a) + len(b) <= edits
     top, full = 2 * edits, (1 << 2 * edits + 1) - 1
     letters: dict[str, int] = {}
     for k, letter in enumerate(a):
@@ -47,6 +63,8 @@ def within(a: str, b: str, edits: int) -> bool:
             distance += ~same >> top & 1
         else:
             distance += (right >> last & 1) - (left >> last & 1)
+        if distance > 2 * edits + len(b) - len(a) + edits:  # more than the last row can make up for
+            return False
         up, down = (left | ~(same >> 1 | right)) & full, same >> 1 & right
     return distance <= edits
 
@@ -122,18 +140,22 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("line", pa.int64()), ("content", pa.string()), ("doc", pa.int64()), ("place", pa.int64())]))
 
 
+def letter_counts(text: str) -> np.ndarray:
+    """Letters by their last five bits. Each edit changes these counts by at most two in all."""
+    return np.bincount(np.frombuffer(text.encode("utf-32-le"), np.uint32) & 31, minlength=32).astype(np.int32)
+
+
 def _near(edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lines within a few edits of an earlier line with the same key."""
         for rows, cuts in runs(batches):
             found, line, content = [], rows["line"].to_pylist(), rows["content"].to_pylist()
             for start, end in zip(cuts.tolist(), cuts[1:].tolist()):
-                seen: dict[int, str] = {}
-                for k in range(start, end):
-                    if line[k] not in seen:
-                        if any(within(content[k], other, edits) for other in seen.values()):
-                            found.append(line[k])
-                        seen[line[k]] = content[k]
+                counts = np.stack([letter_counts(x) for x in content[start:end]])
+                for k in range(1, end - start):
+                    close = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(axis=1) <= 2 * edits)
+                    if any(within(content[start + k], content[start + x], edits) for x in close):
+                        found.append(line[start + k])
             yield pa.record_batch({"line": pa.array(found, pa.int64())})
 
     return run
