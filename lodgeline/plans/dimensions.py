@@ -60,8 +60,13 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_country_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """The country table: alpha-3 code as country_id and the name, both unchanged."""
-    return HotelModel(read_bookings(spark, root), read_country_codes(spark, root)).country()
+    """The country table: alpha-3 code as country_id and the name, both unchanged. Fails on NULL or
+    repeated codes."""
+    country = read_country_codes(spark, root).select(F.col("alpha3").alias("country_id"), F.col("country").alias("country_name"))
+    bad = country_key_findings(country).limit(20).collect()
+    if bad:
+        raise ValueError(f"country lookup has NULL or repeated codes: {bad}")
+    return country
 
 
 def country_key_findings(country: DataFrame) -> DataFrame:

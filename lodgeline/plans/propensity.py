@@ -1,7 +1,7 @@
 """Cancellation propensity: a logistic regression on what is known when a booking is made.
 
 Training and scoring are Spark ML stages, so both run distributed over the bookings. Columns
-known only later (status, status date, assigned room, booking changes) are left out.
+known only later (status, status date, assigned room, booking changes, days on the waiting list) are left out.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ CATEGORICAL = ["hotel", "meal", "market_segment", "distribution_channel", "depos
                "reserved_room_type", "country"]
 NUMERIC = ["lead_time", "arrival_month", "arrival_week", "stays_in_weekend_nights", "stays_in_week_nights",
            "adults", "children_n", "babies_n", "repeated", "previous_cancellations",
-           "previous_bookings_not_canceled", "days_in_waiting_list", "adr_d", "required_car_parking_spaces",
+           "previous_bookings_not_canceled", "adr_d", "required_car_parking_spaces",
            "total_of_special_requests", "has_agent", "has_company"]
 SOURCE_COLUMNS = ["hotel", "meal", "market_segment", "distribution_channel", "deposit_type", "customer_type",
                   "reserved_room_type", "country", "lead_time", "arrival_date_month", "arrival_date_week_number",
                   "stays_in_weekend_nights", "stays_in_week_nights", "adults", "children", "babies",
                   "is_repeated_guest", "previous_cancellations", "previous_bookings_not_canceled",
-                  "days_in_waiting_list", "adr", "required_car_parking_spaces", "total_of_special_requests",
+                  "adr", "required_car_parking_spaces", "total_of_special_requests",
                   "agent", "company", "is_canceled"]
 
 
@@ -50,7 +50,6 @@ def booking_features(bookings: DataFrame) -> DataFrame:
         "repeated": F.col("is_repeated_guest").cast("int"),
         "previous_cancellations": F.col("previous_cancellations"),
         "previous_bookings_not_canceled": F.col("previous_bookings_not_canceled"),
-        "days_in_waiting_list": F.col("days_in_waiting_list"),
         "adr_d": F.col("adr").cast("double"),
         "required_car_parking_spaces": F.col("required_car_parking_spaces"),
         "total_of_special_requests": F.col("total_of_special_requests"),

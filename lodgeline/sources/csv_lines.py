@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 
 from lodgeline.sources.tables import BOOKING_FIELDS
 
-# One field preceded by its separating comma: quoted (closed, maybe followed by stray text),
-# quoted and left open to the end of the line, or plain text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"?(.*)$'
+# One field preceded by its separating comma: quoted (maybe followed by stray text, or left open to the
+# end of the line), or plain text up to the next comma. The quoted part never gives back what it has
+# matched, so its length costs no stack and a doubled quote can't end the field.
+FIELD_PATTERN = r',("(?:[^"]|"")*+(?:"[^,]*)?|[^,]*)'
+QUOTED_PATTERN = r'^"((?:[^"]|"")*+)"?(.*)$'
 NULL_MARKER = "\\N"
 
 
