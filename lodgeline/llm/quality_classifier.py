@@ -117,7 +117,7 @@ def quality_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int =
             yield pa.record_batch({"quality": batch["quality"], "text": [x.tobytes() for x in text], "page": [x.tobytes() for x in page]})
 
     sample = base.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id").mapInArrow(  # at most 2 * sample_rows
-        features, "quality int, text binary, page binary").toPandas()
+        features, "quality int, text binary, page binary").toArrow().to_pandas()
     rows = [np.array([np.frombuffer(x) for x in sample[c]]) for c in ("text", "page")]
     target = sample["quality"].to_numpy(float)
     has = target >= 0

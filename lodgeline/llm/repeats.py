@@ -22,7 +22,7 @@ def places(keys: np.ndarray, docs: np.ndarray, place: np.ndarray) -> pa.RecordBa
     """
     _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     later = first[inverse] != np.arange(len(keys))
-    own = mixed(keys ^ mixed(docs.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(20)) + np.uint64(1)))
+    own = mixed(docs.astype(np.uint64) * np.uint64(31) + place.astype(np.uint64)) >> np.uint64(44)  # small: it packs well
     return pa.record_batch({"key": np.where(later, own, keys).view(np.int64), "doc": docs,
                             "place": place.astype(np.int64) << 1 | (counts[inverse] > 1)})
 

@@ -100,7 +100,7 @@ class SpellingModel:
         return np.stack([np.bincount(owner[place < n], scores[place < n], len(counts)) / n for n in WIDEST], axis=1)
 
 
-def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int = 6_000) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int = 4_000) -> DataFrame:
     """doc_id and score (0 to 1) of every row of documents; only its text is looked at.
 
     labelled(doc_id, toxic) names the rows to learn from. At most `sample_rows` of each class are used, chosen
@@ -116,7 +116,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most 2 * sample_rows labels
     counted = texts.select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
     halves = [counted.where(F.col("fold") == fold).drop("fold").mapInArrow(_counted, "gram long, toxic long, ordinary long")
-              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas() for fold in (0, 1)]
+              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow().to_pandas() for fold in (0, 1)]
 
     def evidence(rows: DataFrame, counts: pd.DataFrame) -> DataFrame:
         """key and the evidence of every row's text."""
@@ -130,7 +130,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int
 
         return rows.select("text", F.col(rows.columns[0]).cast("long").alias("key")).mapInArrow(run, "key long, " + ", ".join(f"e{n} double" for n in WIDEST))
 
-    held = pd.concat([evidence(texts.where(F.col("fold") == 1 - fold).select("toxic", "text"), halves[fold]).toPandas() for fold in (0, 1)])
+    held = pd.concat([evidence(texts.where(F.col("fold") == 1 - fold).select("toxic", "text"), halves[fold]).toArrow().to_pandas() for fold in (0, 1)])
     if held["key"].nunique() < 2:
         return documents.select("doc_id", F.lit(0.0).alias("score"))
     *weights, constant = fit_logistic(held.drop(columns="key").to_numpy(), held["key"].to_numpy(float)).tolist()
