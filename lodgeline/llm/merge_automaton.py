@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 
 NEVER = 1 << 60
+SPREAD = 0x9E3779B1  # odd multiplier of the table's hash; products with keys below 2^31 stay in 63 bits
 # The byte-level split of text into words, as the vocabulary files of this kind declare it.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -36,7 +37,7 @@ def byte_letters() -> dict[str, int]:
 class MergeAutomaton:
     """labels: the bytes of each token id; merges: (left id, right id, merged id) in order of priority."""
 
-    def __init__(self, labels: list[bytes], merges: list[tuple[int, int, int]], max_states: int = 300_000):
+    def __init__(self, labels: list[bytes], merges: list[tuple[int, int, int]], max_states: int = 200_000):
         self.labels, self.max_states = labels, max_states
         self.lengths = np.array([len(x) for x in labels])
         made = {merged for _, _, merged in merges}
@@ -66,8 +67,9 @@ class MergeAutomaton:
         start = [(0, -1)]
         self.open, self.numbers = [start], {(-1, *start): 0}
         self.last = np.full(1024, -1, np.int32)
-        self.column = np.full(256, -1, np.int64)  # bytes get a column of the table when they first occur
-        self.table = np.full((1024, 64), -1, np.int32)
+        # The table is sparse: most states have one or two transitions. Entry k leads from keys[k] (a state and a
+        # byte) to the state after[k]; a key is at its hash, or in the next free place.
+        self.keys, self.after, self.filled = np.full(4096, -1, np.int64), np.zeros(4096, np.int32), 0
 
     def _without(self, state: int, token: int, until: int) -> bool:
         """Whether the state reached by token `state` had lost its arc for `token` by time `until`."""
@@ -105,24 +107,41 @@ class MergeAutomaton:
             self.open.append(reached)
             if number == len(self.last):
                 self.last = np.concatenate([self.last, np.full_like(self.last, -1)])
-                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
             self.last[number] = last
         return number
 
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is in the table, or where it would go."""
+        place = (keys * SPREAD >> 20) & len(self.keys) - 1
+        off = np.flatnonzero((self.keys[place] != keys) & (self.keys[place] >= 0))
+        while len(off):
+            place[off] = place[off] + 1 & len(self.keys) - 1
+            held = self.keys[place[off]]
+            off = off[(held != keys[off]) & (held >= 0)]
+        return place
+
+    def _add(self, key: int, number: int) -> None:
+        if 2 * self.filled >= len(self.keys):
+            known = np.flatnonzero(self.keys >= 0)
+            keys, after = self.keys[known], self.after[known]
+            self.keys, self.after, self.filled = np.full(2 * len(self.keys), -1, np.int64), np.zeros(2 * len(self.keys), np.int32), 0
+            for k, n in zip(keys.tolist(), after.tolist()):
+                self._add(k, n)
+        place = (key * SPREAD >> 20) & len(self.keys) - 1
+        while self.keys[place] >= 0:
+            place = place + 1 & len(self.keys) - 1
+        self.keys[place], self.after[place], self.filled = key, number, self.filled + 1
+
     def _follow(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
         """One table look-up per word; transitions met for the first time are added."""
-        for byte in np.unique(read[self.column[read] < 0]):
-            self.column[byte] = self.column.max() + 1
-            if self.column[byte] == self.table.shape[1]:
-                self.table = np.hstack([self.table, np.full_like(self.table, -1)])
-        after = self.table[states, self.column[read]]
-        new = np.flatnonzero(after < 0)
+        keys = states.astype(np.int64) << 8 | read
+        place = self._places(keys)
+        new = keys[self.keys[place] < 0]
         if len(new):
-            for key in np.unique(states[new].astype(np.int64) << 8 | read[new]).tolist():
-                number = self._grow(key >> 8, key & 255)
-                self.table[key >> 8, self.column[key & 255]] = number
-            after[new] = self.table[states[new], self.column[read[new]]]
-        return after
+            for key in np.unique(new).tolist():
+                self._add(key, self._grow(key >> 8, key & 255))
+            place = self._places(keys)
+        return self.after[place]
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of pre-split words, one after another, and the number of ids of each word."""
@@ -153,18 +172,28 @@ class MergeAutomaton:
         return ids, counts
 
 
+@lru_cache(maxsize=2)
+def token_labels(tokenizer_json: str) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    spec, letters = json.loads(tokenizer_json), byte_letters()
+    added = {x["id"]: x["content"].encode() for x in spec["added_tokens"]}
+    labels = {n: bytes(letters[c] for c in token) for token, n in spec["model"]["vocab"].items() if n not in added} | added
+    return [labels.get(n, b"") for n in range(1 + max(labels))]
+
+
+def decode(ids: bytes, labels: list[bytes]) -> str:
+    """Concatenates the labels of the arcs; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+
+
 class TextEncoder:
-    """Encodes and decodes whole texts by the byte-level tokenizer file whose JSON text is given."""
+    """Encodes whole texts by the byte-level tokenizer file whose JSON text is given."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        letters, vocab = byte_letters(), spec["model"]["vocab"]
+        vocab = spec["model"]["vocab"]
         self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        labels = [b""] * (1 + max([*vocab.values(), *self.added.values()]))
-        for token, number in vocab.items():
-            labels[number] = bytes(letters[c] for c in token)
-        for token, number in self.added.items():
-            labels[number] = token.encode()
+        labels = token_labels(tokenizer_json)
         pairs = [x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"]]
         self.automaton = MergeAutomaton(labels, [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
@@ -191,7 +220,7 @@ class TextEncoder:
         pieces = pc.split_pattern(texts, " ")
         ends = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         coded = pieces.flatten().dictionary_encode()
-        first = coded.take(pa.array(ends[:-1])).dictionary_encode() if False else pieces.flatten().take(pa.array(ends[:-1])).dictionary_encode()
+        first = pieces.flatten().take(pa.array(ends[:-1])).dictionary_encode()
         inside, opening = coded.dictionary.to_pylist(), first.dictionary.to_pylist()
         codes = coded.indices.to_numpy().copy()
         codes[ends[:-1]] = first.indices.to_numpy() + len(inside)
@@ -214,11 +243,6 @@ class TextEncoder:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         return [self.encode(texts[k].as_py()) if whole[k] else flat[bounds[k]:bounds[k + 1]] for k in range(len(texts))]
 
-    def decode(self, ids: bytes) -> str:
-        """Concatenates the labels of the arcs; bytes that aren't UTF-8 become replacement characters."""
-        labels = self.automaton.labels
-        return b"".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> TextEncoder:

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.merge_automaton import text_encoder
+from lodgeline.llm.merge_automaton import decode, text_encoder, token_labels
 from lodgeline.llm.words import slices
 
+SMALL_BATCH = 4 << 20  # encoding and decoding take turns in one task, so each holds less at a time
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -33,7 +35,7 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_BATCH):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(encoder.encode_batch(batch["text"]), pa.binary())})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, ids binary")
@@ -44,9 +46,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
-        for batch in slices(batches, "ids"):
-            texts = [encoder.decode(x) for x in batch["ids"].to_pylist()]
+        labels = token_labels(shared.value)
+        for batch in slices(batches, "ids", SMALL_BATCH):
+            texts = [decode(x, labels) for x in batch["ids"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
