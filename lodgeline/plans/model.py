@@ -139,7 +139,8 @@ class HotelModel:
         members = dims.customer_rows(self.stg).select(
             "*", tx.fold_text("c_first_name").alias("_cf"), tx.fold_text("c_last_name").alias("_cl"),
             tx.fold_text("c_email").alias("_ce"))
-        return self._keep(members, "customer-members")
+        # Always written: numbering reads them twice, and the aggregation behind them should run once.
+        return materialize(members, "customer-members", self.scratch)
 
     @cached_property
     def customer_keyed(self) -> DataFrame:
@@ -185,11 +186,16 @@ class HotelModel:
         return self.country_codes.select(F.col("alpha3").alias("country_id"), F.col("country").alias("country_name"))
 
     # ---- fact ------------------------------------------------------------------------------
+    @property
+    def row_number(self) -> list[str]:
+        """src_row, where the staging rows are numbered."""
+        return [c for c in self.stg.columns if c == "src_row"]
+
     def fact_base(self) -> DataFrame:
         """Staging rows projected to fact measures and lookup keys, small lookups resolved."""
         arrival = dt.arrival_date()
         base = self.stg.select(
-            "src_file", "src_line",
+            "src_file", "src_line", *self.row_number,
             tx.category_key("market_segment").alias("_ms"),
             tx.category_key("distribution_channel").alias("_dc"),
             tx.category_key("meal").alias("_meal"),
@@ -271,12 +277,16 @@ class HotelModel:
         else:
             joined = salted_join(self.fact_base(), self.customer_match_keys(), ["_cf", "_cl", "_ce"],
                                  ["src_file", "src_line"], how="left", hot=self.hot_match_keys)
-        return joined.select(*[c for c in FACT_COLUMNS if c != "reservation_id"])
+        return joined.select(*self.row_number, *[c for c in FACT_COLUMNS if c != "reservation_id"])
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact without ids, written once."""
+        return materialize(self.fact_unnumbered(), "fact", self.scratch)
 
     @cached_property
     def fact(self) -> DataFrame:
-        pre = materialize(self.fact_unnumbered(), "fact", self.scratch)
-        numbered = assign_dense_ids(pre, ["src_file", "src_line", "customer_id"], "reservation_id")
+        numbered = assign_dense_ids(self.fact_rows, ["src_file", "src_line", "customer_id"], "reservation_id")
         return numbered.select(*FACT_COLUMNS)
 
     def reservation_room(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions import dates as dt
 from lodgeline.functions import text as tx
 from lodgeline.operators.bookings import distinct_bookings
+from lodgeline.sources.sinks import materialize
 from lodgeline.sources.tables import read_bookings
 
 CATEGORICAL = ["hotel", "meal", "market_segment", "distribution_channel", "deposit_type", "customer_type",
@@ -82,7 +83,9 @@ def score_bookings(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def cancellation_propensity(spark: SparkSession, root: str) -> DataFrame:
-    """Each booking's estimated chance of cancellation, from a model fitted on all bookings."""
-    features = booking_features(read_bookings(spark, root)).persist()
-    model = fit_cancellation_model(features)
-    return score_bookings(model, features)
+    """Each booking's estimated chance of cancellation, from a model fitted on the other half of the bookings."""
+    features = materialize(booking_features(read_bookings(spark, root)), "booking-features")
+    half = F.pmod(F.xxhash64("src_file", "src_line"), F.lit(2))
+    halves = [features.where(half == k) for k in (0, 1)]
+    models = [fit_cancellation_model(rows) for rows in halves]
+    return score_bookings(models[1], halves[0]).unionByName(score_bookings(models[0], halves[1]))

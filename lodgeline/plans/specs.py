@@ -56,3 +56,44 @@ COLUMN_RULES = {
 }
 
 MODEL_TABLES = list(PRIMARY_KEYS)
+
+# The reservation-room junction, written on request: its composite key and references.
+JUNCTION = "reservation_room"
+JUNCTION_KEY = ["reservation_id", "reserved_room"]
+JUNCTION_REFERENCES = [
+    (JUNCTION, "reservation_id", "reservation", "reservation_id", False),
+    (JUNCTION, "reserved_room", "room_type", "room_id", False),
+    (JUNCTION, "assigned_room", "room_type", "room_id", False),
+]
+
+# Declared columns of every model table, in order.
+TABLE_COLUMNS = {
+    "country": "country_id string, country_name string",
+    "market_segment": "ms_id long, ms_name string, ms_discount decimal(3,2)",
+    "distribution_channel": "dc_id long, dc_name string",
+    "agent": "agent_id int, agent_code string",
+    "meal": "meal_id long, meal_code string, meal_cost decimal(5,2), meal_descr string",
+    "customer_type": "ct_id long, ct_code string",
+    "hotel": "hotel_id long, hotel_name string",
+    "room_type": "room_id long, room_code string, hotel_id long, hotel_name string",
+    "company": "company_id int",
+    "customer": "customer_id long, name_key string, email_key string, row_count long, best_score int, "
+                "c_first_name string, c_last_name string, c_email string, c_phone_no string, c_credit_last string, "
+                "c_completed_book int, c_cancelled_book int, country_id string",
+    "reservation": "reservation_id long, src_file string, src_line int, customer_id long, ms_id long, dc_id long, "
+                   "agent_id int, deposit_type string, reservation_status string, reservation_status_date date, "
+                   "guest_babies int, guest_children int, guest_adults int, arrival_date date, booking_date date, "
+                   "is_cancelled boolean, days_waiting_list int, booking_changes int, req_car_parking int, "
+                   "special_req int, adr decimal(10,2), company_id int, meal_id long, ct_id long, "
+                   "departure_date date, assigned_room_id long, reserved_room_id long",
+    JUNCTION: "reservation_id long, reserved_room long, assigned_room long",
+}
+
+# Values of columns that the rows to write leave out; any other such column is NULL.
+COLUMN_DEFAULTS = {
+    "market_segment": {"ms_discount": 0},
+    "meal": {"meal_cost": 0, "meal_descr": ""},
+    "customer": {"c_completed_book": 0, "c_cancelled_book": 0},
+    "reservation": {"guest_babies": 0, "guest_children": 0, "is_cancelled": False, "booking_changes": 0,
+                    "req_car_parking": 0, "special_req": 0},
+}

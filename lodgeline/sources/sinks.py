@@ -2,9 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lodgeline.session import checkpoint_root, scratch_path
+
+OUTPUT_ROOT_CONF = "lodgeline.output.root"
+
+
+def output_root(spark: SparkSession) -> str:
+    """The model folder that OUTPUT_ROOT_CONF names, or else one below the session's checkpoint folder."""
+    return spark.conf.get(OUTPUT_ROOT_CONF, None) or f"{checkpoint_root(spark).rstrip('/')}/hotel-model"
+
+
+def declared(df: DataFrame, columns: str, defaults: dict | None = None) -> DataFrame:
+    """df with exactly the given columns ('name type, ...'); those it lacks take their default or NULL."""
+    given = set(df.columns)
+    return df.select(*[(F.col(c.name) if c.name in given else F.lit((defaults or {}).get(c.name))).cast(c.dataType).alias(c.name)
+                       for c in StructType.fromDDL(columns)])
+
 
-from lodgeline.session import scratch_path
+def stored_as(table: str, columns: str | None = None) -> Callable:
+    """Decorates a job of (spark, root): its result replaces `table` in the model folder and is read from there."""
+    def decorate(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, root: str) -> DataFrame:
+            result = job(spark, root)
+            write_table(declared(result, columns) if columns else result, output_root(spark), table)
+            return read_written(spark, output_root(spark), table)
+        return run
+    return decorate
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from lodgeline.plans import pipeline
-from lodgeline.plans.specs import MODEL_TABLES
-from lodgeline.sources.sinks import read_written
+from lodgeline.plans import audits, dimensions, pipeline, reservations
+from lodgeline.plans.specs import COLUMN_DEFAULTS, JUNCTION, MODEL_TABLES, TABLE_COLUMNS
+from lodgeline.sources.sinks import declared, output_root, read_written
 from lodgeline.sources.tables import read_bookings, read_country_codes
-from tests.conftest import as_multiset, table_root
+from tests.conftest import as_multiset, assert_same_rows, duck_rows, table_root
 
 
 def test_rerun_replaces_with_identical_tables(spark):
@@ -28,3 +28,30 @@ def test_rerun_replaces_with_identical_tables(spark):
     assert counts.staging_rows == read_bookings(spark, root).count()
     staged = read_written(spark, out, "staging_reservations")
     assert sorted(r.src_row for r in staged.select("src_row").collect()) == list(range(1, counts.staging_rows + 1))
+
+
+def test_quarantine_and_junction_of_the_written_model(spark):
+    root, out = table_root("odd"), tempfile.mkdtemp(prefix="model-")
+    pipeline.run_pipeline(spark, read_bookings(spark, root), read_country_codes(spark, root), out, with_bridge=True)
+    assert_same_rows(read_written(spark, out, "quarantine_bookings").collect(), duck_rows(root, reservations.FIRST_FAILED_RULE_SQL))
+    tables = {t: read_written(spark, out, t) for t in [*MODEL_TABLES, JUNCTION]}
+    good = tables[JUNCTION]
+    # Faults made up for the test: a repeated pair, and a room and a reservation that don't exist.
+    one = good.limit(1)
+    tables[JUNCTION] = good.unionByName(one).unionByName(spark.createDataFrame([(-5, 1, -7)], good.schema))
+    repeated = [r for r in audits.primary_key_audit(tables).collect() if r.table_name == JUNCTION]
+    assert [r.key_value for r in repeated] == ["/".join(str(v) for v in one.first()[:2])]
+    orphans = {(r.fk_name, r.orphan_value) for r in audits.foreign_key_audit(tables).collect() if r.fk_name.startswith(JUNCTION)}
+    assert orphans == {("reservation_room.reservation_id", "-5"), ("reservation_room.assigned_room", "-7")}
+
+
+def test_omitted_columns_take_their_defaults(spark):
+    rows = declared(spark.createDataFrame([(1, "BB")], "meal_id int, meal_code string"), TABLE_COLUMNS["meal"], COLUMN_DEFAULTS["meal"])
+    assert rows.dtypes == [("meal_id", "bigint"), ("meal_code", "string"), ("meal_cost", "decimal(5,2)"), ("meal_descr", "string")]
+    assert [(r.meal_cost, r.meal_descr) for r in rows.collect()] == [(0, "")]
+
+
+def test_jobs_replace_their_tables(spark):
+    for _ in range(2):
+        rows = dimensions.dim_hotel(spark, table_root("odd")).collect()
+        assert as_multiset(read_written(spark, output_root(spark), "hotel").collect()) == as_multiset(rows)
