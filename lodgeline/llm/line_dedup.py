@@ -69,9 +69,10 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """Hashes under which a line is indexed or looks for lines of the same or a smaller length."""
-    size, keys = len(line), set()
+def segments(line: str, edits: int) -> Iterator[tuple[int, int, int]]:
+    """Hashes under which a line is indexed or looks for lines of the same or a smaller length, each with the
+    start and end of the segment it stands for."""
+    size = len(line)
     for shorter in range(edits + 1):
         length = size - shorter
         width, longer, start = length // (edits + 1), length % (edits + 1), 0
@@ -81,9 +82,19 @@ def segment_keys(line: str, edits: int) -> set[int]:
             low = max(start - k, start + shorter - (edits - k), 0)
             high = min(start + k, start + shorter + (edits - k), size - part)
             for at in range(low, high + 1):
-                keys.add(xxhash.xxh64_intdigest(f"{length} {k} {line[at:at + part]}"))
+                yield xxhash.xxh64_intdigest(f"{length} {k} {line[at:at + part]}"), at, at + part
             start += part
-    return keys
+
+
+def segment_keys(line: str, edits: int) -> set[int]:
+    return {key for key, _, _ in segments(line, edits)}
+
+
+def finer_keys(line: str, key: int, edits: int) -> set[int]:
+    """Keys that split the lines under `key`. Without the segment they share, two close lines are as close as
+    before, so what is left of them shares a segment in turn."""
+    rests = {line[:start] + line[end:] for found, start, end in segments(line, edits) if found == key}
+    return {xxhash.xxh64_intdigest(f"{key} {x}") for rest in rests for x in segment_keys(rest, edits)}
 
 
 def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -120,13 +131,16 @@ def _keys(edits: int, least: int):
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of keys that more than one line has."""
-    for rows, cuts in runs(batches):
-        line = rows["line"].to_numpy()
-        several = np.minimum.reduceat(line, cuts[:-1]) != np.maximum.reduceat(line, cuts[:-1])
-        at = np.flatnonzero(np.repeat(several, np.diff(cuts)))
-        yield pa.record_batch({"key": rows["key"].to_numpy()[at], "line": line[at]})
+def _shared(crowd: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of keys that more than one line has; `crowded` where over `crowd` rows have the key."""
+        for rows, cuts in runs(batches):
+            line, sizes = rows["line"].to_numpy(), np.diff(cuts)
+            several = np.minimum.reduceat(line, cuts[:-1]) != np.maximum.reduceat(line, cuts[:-1])
+            at = np.flatnonzero(np.repeat(several, sizes))
+            yield pa.record_batch({"key": rows["key"].to_numpy()[at], "line": line[at], "crowded": np.repeat(sizes > crowd, sizes)[at]})
+
+    return run
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +154,20 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("line", pa.int64()), ("content", pa.string()), ("doc", pa.int64()), ("place", pa.int64())]))
 
 
+def _split_crowds(edits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows, those of crowded keys under finer keys."""
+        for batch in batches:
+            keys, crowded = batch["key"].to_numpy(), np.flatnonzero(batch["crowded"].to_numpy(zero_copy_only=False))
+            finer = [finer_keys(batch["content"][k].as_py(), int(keys.view(np.uint64)[k]), edits) for k in crowded.tolist()]
+            calm = np.setdiff1d(np.arange(len(keys)), crowded)
+            rows = batch.take(pa.array(np.concatenate([calm, np.repeat(crowded, [len(x) for x in finer])]).astype(np.int64)))
+            found = np.concatenate([keys[calm], np.array([k for x in finer for k in x], np.uint64).view(np.int64)])
+            yield pa.record_batch({"key": found} | {c: rows[c] for c in ("line", "content", "doc", "place")})
+
+    return run
+
+
 def letter_counts(text: str) -> np.ndarray:
     """Letters by their last five bits. Each edit changes these counts by at most two in all."""
     return np.bincount(np.frombuffer(text.encode("utf-32-le"), np.uint32) & 31, minlength=32).astype(np.int32)
@@ -176,13 +204,16 @@ def _cut(carried: list[str]):
     return run
 
 
-def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20, carried: list[str] = ()) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20, carried: list[str] = (), crowd: int = 4096) -> DataFrame:
     """doc_id, text, n_lines and n_removed of every row of documents.
 
     A line goes if an earlier one is equal, or within `edits` edits and both have at least `least_chars`
     characters. Earlier means a smaller doc_id (texts without one have places by hash), then a smaller line
     number; all lines are judged on the input. Blank lines stay. Null texts are one blank line. Columns named
     in `carried` follow; others are ignored. Rows equal in doc_id and text are treated alike.
+
+    Lines that share a segment are compared in one task; where over `crowd` rows do, they are first split by a
+    second segment, which loses no close pair.
     """
     rows = with_row_key(documents, carried)
     placed = rows.repartition("doc")
@@ -190,11 +221,12 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int
     first = lines.groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first")).select("line", "first.*")
 
     keys = rows.select("text").mapInArrow(_keys(edits, least_chars), "key long, line long")
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "key long, line long").distinct()
+    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared(crowd), "key long, line long, crowded boolean").distinct()
     shared = materialize(shared, "line-keys")
     asked = shared.select("line").distinct().join(first, "line").groupBy("doc").agg(F.collect_list(F.struct("line", "place")).alias("asked"))
     texts = placed.join(asked, "doc").mapInArrow(_texts, "line long, content string, doc long, place long")
-    near = (shared.join(texts.dropDuplicates(["line"]), "line").repartition("key").sortWithinPartitions("key", "doc", "place")
+    met = shared.join(texts.dropDuplicates(["line"]), "line").select("key", "line", "crowded", "content", "doc", "place")
+    near = (met.mapInArrow(_split_crowds(edits), "key long, line long, content string, doc long, place long").repartition("key").sortWithinPartitions("key", "doc", "place")
             .mapInArrow(_near(edits), "line long").distinct().withColumn("near", F.lit(True)))
 
     later = (F.col("doc") != F.col("d")) | (F.col("place") != F.col("p"))

@@ -18,7 +18,7 @@ from lodgeline.sources.sinks import materialize
 
 BLOCK = 256
 CHUNK = 4096  # vectors that meet a group of queries at once
-CHUNK_SCHEMA = "chunk long, vectors binary, ids binary, numbers binary, asked binary, floors binary"
+CHUNK_SCHEMA = "chunk long, vectors binary, ids binary, numbers binary, queries binary, query_ids binary, query_numbers binary, floors binary"
 
 
 def _top(scores: np.ndarray, k: int) -> np.ndarray:
@@ -45,10 +45,10 @@ def _chunks(k: int):
                 asked = np.flatnonzero(rows["asked"].to_numpy(zero_copy_only=False))
                 home = _scores(vectors[asked], vectors)
                 home[np.arange(len(asked)), asked] = -np.inf
-                yield pa.record_batch({
-                    "chunk": pa.array([rows["number"][0].as_py()], pa.int64()), "vectors": [vectors.tobytes()],
-                    "ids": [rows["vec_id"].to_numpy().tobytes()], "numbers": [rows["number"].to_numpy().tobytes()],
-                    "asked": [asked.tobytes()], "floors": [_top(home, k).tobytes()]})
+                ids, numbers = rows["vec_id"].to_numpy(), rows["number"].to_numpy()
+                packed = {"vectors": vectors, "ids": ids, "numbers": numbers, "queries": vectors[asked], "query_ids": ids[asked],
+                          "query_numbers": numbers[asked], "floors": _top(home, k)}
+                yield pa.record_batch({"chunk": numbers[:1]} | {name: [values.tobytes()] for name, values in packed.items()})
 
     return run
 
@@ -59,8 +59,7 @@ def _search(k: int):
             for row in batch.to_pylist():
                 ids, numbers, query_ids, query_numbers = (np.frombuffer(row[c], np.int64) for c in ("ids", "numbers", "query_ids", "query_numbers"))
                 vectors = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1)
-                asked = np.frombuffer(row["asked"], np.int64)
-                queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)[asked]
+                queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
                 width = min(vectors.shape[1], queries.shape[1])
                 vectors, queries = vectors[:, :width], queries[:, :width]
                 kth = np.frombuffer(row["floors"], np.float64).copy()
@@ -77,11 +76,11 @@ def _search(k: int):
                     for b in np.unique(block[live]):
                         who, part = np.flatnonzero(live & (block == b)), slice(starts[b], starts[b] + BLOCK)
                         best[who, part] = _scores(queries[who], vectors[part])
-                        own = query_numbers[asked[who]][:, None] == numbers[part]
+                        own = query_numbers[who][:, None] == numbers[part]
                         best[who, part] = np.where(own, -np.inf, best[who, part])
                     kth = np.maximum(kth, _top(best, k))
                 who, what = np.nonzero((best >= kth[:, None]) & (best > -np.inf))
-                yield pa.record_batch({"query_number": query_numbers[asked[who]], "query_id": query_ids[asked[who]],
+                yield pa.record_batch({"query_number": query_numbers[who], "query_id": query_ids[who],
                                        "vec_id": ids[what], "score": best[who, what].astype(np.int64)})
 
     return run
@@ -102,10 +101,11 @@ def exact_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
     rows = materialize(usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"),
                                      F.coalesce(is_query, F.lit(False)).alias("asked"), F.monotonically_increasing_id().alias("number")), "vectors")
     chunks = materialize(rows.mapInArrow(_chunks(k), CHUNK_SCHEMA), "vector-chunks")
-    groups = chunks.where("length(asked) > 0").selectExpr("vectors AS queries", "ids AS query_ids", "numbers AS query_numbers", "asked", "floors")
     # Every query group goes to every chunk: a stated set of queries against all rows, in blocks.
-    numbers = [r["chunk"] for r in chunks.select("chunk").collect()]  # one number for CHUNK vectors
-    pairs = groups.withColumn("chunk", F.explode(F.lit(numbers).cast("array<long>"))).join(chunks.select("chunk", "vectors", "ids", "numbers"), "chunk")
-    found = pairs.drop("chunk").mapInArrow(_search(k), "query_number long, query_id long, vec_id long, score long")
+    slots = max(chunks.count(), 1)
+    groups = chunks.where("length(queries) > 0").select("queries", "query_ids", "query_numbers", "floors", F.explode(
+        F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+    pairs = groups.join(chunks.select("vectors", "ids", "numbers", F.pmod(F.xxhash64("chunk"), F.lit(slots)).cast("int").alias("slot")), "slot")
+    found = pairs.drop("slot").mapInArrow(_search(k), "query_number long, query_id long, vec_id long, score long")
     return found.selectExpr("query_id", "row_number() OVER (PARTITION BY query_number ORDER BY score DESC, vec_id) AS rank",
                             "vec_id", "score").where(F.col("rank") <= k)

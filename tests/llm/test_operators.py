@@ -118,6 +118,33 @@ def test_repeated_lines(spark, texts):
     assert found[29].count("\n") == 2  # the last line differs from an earlier one by one letter
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def altered(line: str, draw: np.random.Generator) -> str:
+    for _ in range(draw.integers(0, 5)):
+        at = draw.integers(0, len(line))
+        line = line[:at] + str(draw.choice(["", "x", line[at] + "y"])) + line[at + 1:]
+    return line
+
+
+@pytest.mark.parametrize("crowd", [4096, 2])
+def test_lines_within_two_edits_equal_brute_force(spark, crowd):
+    draw = np.random.default_rng(11)
+    lines = [altered(prose(k % 12, 3 + k % 4)[:36], draw) for k in range(160)]
+    texts = {k: "\n".join(lines[4 * k:4 * k + 4]) for k in range(40)}
+    gone = {k for k, b in enumerate(lines) if any(a == b or min(len(a), len(b)) >= 20 and edit_distance(a, b) <= 2 for a in lines[:k])}
+    want = {k: "\n".join(lines[j] for j in range(4 * k, 4 * k + 4) if j not in gone) for k in texts}
+    found = line_dedup.remove_repeated_lines(table(spark, texts), crowd=crowd).collect()
+    assert {r.doc_id: r.text for r in found} == want and 20 < len(gone) < 140
+
+
 def test_nearest_vectors(spark):
     share_package(spark)
     draw = np.random.default_rng(3)
