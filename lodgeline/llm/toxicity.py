@@ -105,11 +105,12 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int
 
     labelled(doc_id, toxic) names the rows to learn from. At most `sample_rows` of each class are used, chosen
     by a hash of doc_id. Each half of them is scored by the spellings of the other half, which turns evidence
-    into a probability; the final model counts both. Null and empty
-    texts get the score of no evidence; without labels of both classes every score is 0.
+    into a probability, given the share of toxic rows among all labels; the final model counts both. Null and
+    empty texts get the score of no evidence; without labels of both classes every score is 0.
     """
     spark = documents.sparkSession
     known = labelled.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = dict(known.groupBy(F.col("toxic").cast("int")).count().collect())
     draw = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(draw).limit(sample_rows).unionByName(
         known.where("toxic = 0").orderBy(draw).limit(sample_rows)).withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(2)))
@@ -134,6 +135,8 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int
     if held["key"].nunique() < 2:
         return documents.select("doc_id", F.lit(0.0).alias("score"))
     *weights, constant = fit_logistic(held.drop(columns="key").to_numpy(), held["key"].to_numpy(float)).tolist()
+    # Where one class was cut more than the other, the sample's odds of toxicity differ from those of all labels.
+    constant += float(np.log(max(sizes[1] / sample_rows, 1)) - np.log(max(sizes[0] / sample_rows, 1)))
     found = evidence(documents.select("doc_id", "text"), pd.concat(halves).groupby("gram", as_index=False).sum())
     total = sum((w * F.col(f"e{n}") for w, n in zip(weights, WIDEST)), F.lit(constant))
     return found.select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-total))).alias("score"))

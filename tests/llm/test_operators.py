@@ -174,6 +174,14 @@ def test_toxic_words_raise_the_score(spark):
     assert all((found[k] > 0.5) == (k % 3 == 0) for k in range(160, 240)) and found[999] < 0.5
 
 
+def test_toxicity_keeps_the_share_of_all_labels_when_a_class_is_cut(spark):
+    # Invented sentences; "grubnak" stands for an insult. All toxic texts have it, and twice as many ordinary ones.
+    documents = table(spark, [(k, prose(k, 40) + (" you grubnak" if k % 10 < 3 else "")) for k in range(1200)])
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(1000)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents, labels, sample_rows=100).collect()}
+    assert 0.2 < np.mean([found[k] for k in range(1000, 1200) if k % 10 < 3]) < 0.5
+
+
 def test_quality_rules_count_and_reject(spark):
     texts = {k: prose(k, 150) for k in range(80)} | {90: " ".join(w + "&&&" for w in prose(5, 150).split()), 91: "a b\na b\n\n a b", 92: None}
     texts |= {93: "a b c d e f a b c d e g h i"}
