@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, up to two edits."""
+    """Every document without the lines that an earlier one has, up to two edits or one word in about twenty."""
     return _documents(line_dedup.remove_repeated_lines(docs, edits=2, carried=["lang", "source"]))
 
 

@@ -4,10 +4,15 @@ Two lines within t edits, the shorter cut into t + 1 segments, have a segment in
 longer line at nearly the same place. Every line is indexed under its segments with its length, and probes
 with those of its substrings that can match at all. Lines that meet are verified by a banded bit-parallel edit
 distance. Equal lines meet by their hash.
+
+Longer lines may also differ in whole words, the more the longer they are. So few changes leave a run of words
+intact, and of every run of that length each line is indexed under the same short passage: the one with the
+smallest hash. Keys that the same lines have count as one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.llm.repeats import runs
-from lodgeline.llm.words import carried_columns, carried_schema, positions, slices, with_row_key
+from lodgeline.llm.words import carried_columns, carried_schema, mixed, positions, slices, window_hashes, with_row_key, word_codes, word_hashes
 from lodgeline.sources.sinks import materialize
 
+WORDS_AN_EDIT = 20  # one word may differ in about so many
+SPACE = re.compile(r"[ \t\n\v\f\r]+")
+PASSAGE = 5  # words
+RUNS = ((20, 69, 10), (70, 1 << 40, 14))  # where the shorter line has from the first to the second number of words, so long a run stays intact
+
+
+def word_edits(words: int) -> int:
+    """How many words may be inserted, deleted or replaced between two lines, the shorter of so many words."""
+    return (words + WORDS_AN_EDIT // 2) // WORDS_AN_EDIT
+
 
 def common_start(a: str, b: str) -> int:
     """The number of letters that both texts begin with, by halving."""
@@ -34,8 +49,8 @@ def common_start(a: str, b: str) -> int:
     return low
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether at most `edits` insertions, deletions and replacements turn one text into the other.
+def within(a: str | list[str], b: str | list[str], edits: int) -> bool:
+    """Whether at most `edits` insertions, deletions and replacements turn one text, or list of words, into the other.
 
     Differences between neighbouring cells of the edit table are kept as bits, for the band of diagonals that
     so few edits can reach. The band slides one row down with every letter of b; the distance is followed along
@@ -69,7 +84,12 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def segments(line: str, edits: int) -> Iterator[tuple[int, int, int]]:
+def line_words(line: str) -> list[str]:
+    """Runs of anything but ASCII white space."""
+    return SPACE.sub(" ", line).strip(" ").split(" ")
+
+
+def segments(line: str | list[int], edits: int) -> Iterator[tuple[int, int, int]]:
     """Hashes under which a line is indexed or looks for lines of the same or a smaller length, each with the
     start and end of the segment it stands for."""
     size = len(line)
@@ -86,14 +106,40 @@ def segments(line: str, edits: int) -> Iterator[tuple[int, int, int]]:
             start += part
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
+def segment_keys(line: str | list[int], edits: int) -> set[int]:
     return {key for key, _, _ in segments(line, edits)}
 
 
+def word_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that lines share if they differ in no more words than word_edits allows, each with its line's index."""
+    codes, counts, words = word_codes(lines)
+    hashes = word_hashes(words)[codes]
+    starts = np.cumsum(counts) - counts
+    short = [(k, key) for k in np.flatnonzero((word_edits(counts) > 0) & (counts <= RUNS[0][0])).tolist()
+             for key in segment_keys(hashes[starts[k]:starts[k] + counts[k]].tolist(), 1)]
+    keys, owner = np.array([key for _, key in short], np.uint64), np.array([k for k, _ in short], np.int64)
+    line, place = positions(counts)
+    passages = window_hashes(hashes, PASSAGE)
+    for fewest, most, run in RUNS:
+        size = max(len(hashes) - run + 1, 0)
+        least = passages[:size]
+        for k in range(1, run - PASSAGE + 1):
+            least = np.minimum(least, passages[k:size + k])
+        fits = (counts >= fewest) & (counts - word_edits(counts) <= most)
+        at = np.flatnonzero(fits[line[:size]] & (place[:size] + run <= counts[line[:size]]))
+        at = at[(np.diff(least[at], prepend=np.uint64(0)) != 0) | (np.diff(line[at], prepend=-1) != 0)]  # neighbours mostly agree
+        keys, owner = np.concatenate([keys, least[at]]), np.concatenate([owner, line[at]])
+    return keys, owner
+
+
 def finer_keys(line: str, key: int, edits: int) -> set[int]:
     """Keys that split the lines under `key`. Without the segment they share, two close lines are as close as
-    before, so what is left of them shares a segment in turn."""
+    before, so what is left of them shares a segment in turn. Lines that share words are split by the number of
+    words that the shorter of two can have."""
     rests = {line[:start] + line[end:] for found, start, end in segments(line, edits) if found == key}
+    if not rests:
+        size = len(line_words(line))
+        return {xxhash.xxh64_intdigest(f"{key} {shorter}") for shorter in range(size - word_edits(size), size + 1)}
     return {xxhash.xxh64_intdigest(f"{key} {x}") for rest in rests for x in segment_keys(rest, edits)}
 
 
@@ -125,20 +171,26 @@ def _keys(edits: int, least: int):
             lines = lines.take(pa.array(np.unique(code)))
             lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), least))
             keys = [segment_keys(line, edits) for line in lines.to_pylist()]
-            yield pa.record_batch({"key": np.array([k for x in keys for k in x], np.uint64).view(np.int64),
-                                   "line": np.repeat(_hashes(lines), [len(x) for x in keys])})
+            hashes, (shared, owner) = _hashes(lines), word_keys(lines)
+            yield pa.record_batch({"key": np.concatenate([np.array([k for x in keys for k in x], np.uint64), shared]).view(np.int64),
+                                   "line": np.concatenate([np.repeat(hashes, [len(x) for x in keys]), hashes[owner]])})
 
     return run
 
 
 def _shared(crowd: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of keys that more than one line has; `crowded` where over `crowd` rows have the key."""
+        """Rows of keys that more than one line has; `crowded` where over `crowd` rows have the key. Other keys
+        become a hash of their lines, so that lines which share several keys meet once."""
         for rows, cuts in runs(batches):
             line, sizes = rows["line"].to_numpy(), np.diff(cuts)
             several = np.minimum.reduceat(line, cuts[:-1]) != np.maximum.reduceat(line, cuts[:-1])
+            new = np.diff(line, prepend=0) != 0
+            new[cuts[:-1]] = True
+            together = np.add.reduceat(np.where(new, mixed(line.view(np.uint64)), np.uint64(0)), cuts[:-1]).view(np.int64)
+            key = np.where(np.repeat(sizes > crowd, sizes), rows["key"].to_numpy(), np.repeat(together, sizes))
             at = np.flatnonzero(np.repeat(several, sizes))
-            yield pa.record_batch({"key": rows["key"].to_numpy()[at], "line": line[at], "crowded": np.repeat(sizes > crowd, sizes)[at]})
+            yield pa.record_batch({"key": key[at], "line": line[at], "crowded": np.repeat(sizes > crowd, sizes)[at]})
 
     return run
 
@@ -173,16 +225,25 @@ def letter_counts(text: str) -> np.ndarray:
     return np.bincount(np.frombuffer(text.encode("utf-32-le"), np.uint32) & 31, minlength=32).astype(np.int32)
 
 
+def word_counts(words: list[str]) -> np.ndarray:
+    """Words by five bits of their hash, which differs between processes. Each changed word changes these counts by at most two in all."""
+    return np.bincount([hash(x) & 31 for x in words], minlength=32).astype(np.int32)
+
+
 def _near(edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lines within a few edits of an earlier line with the same key."""
+        """Lines within a few edits, or a few words, of an earlier line with the same key."""
         for rows, cuts in runs(batches):
             found, line, content = [], rows["line"].to_pylist(), rows["content"].to_pylist()
             for start, end in zip(cuts.tolist(), cuts[1:].tolist()):
-                counts = np.stack([letter_counts(x) for x in content[start:end]])
+                counts, words = np.stack([letter_counts(x) for x in content[start:end]]), [line_words(x) for x in content[start:end]]
+                worded, allowed = np.stack([word_counts(x) for x in words]), np.array([word_edits(len(x)) for x in words])
                 for k in range(1, end - start):
                     close = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(axis=1) <= 2 * edits)
-                    if any(within(content[start + k], content[start + x], edits) for x in close):
+                    few = np.minimum(allowed[:k], allowed[k])
+                    alike = np.flatnonzero((few > 0) & (np.abs(worded[:k] - worded[k]).sum(axis=1) <= 2 * few))
+                    if any(within(content[start + k], content[start + x], edits) for x in close) or any(
+                            within(words[k], words[x], int(few[x])) for x in alike):
                         found.append(line[start + k])
             yield pa.record_batch({"line": pa.array(found, pa.int64())})
 
@@ -207,13 +268,14 @@ def _cut(carried: list[str]):
 def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20, carried: list[str] = (), crowd: int = 4096) -> DataFrame:
     """doc_id, text, n_lines and n_removed of every row of documents.
 
-    A line goes if an earlier one is equal, or within `edits` edits and both have at least `least_chars`
-    characters. Earlier means a smaller doc_id (texts without one have places by hash), then a smaller line
+    A line goes if an earlier one is equal, or if both have at least `least_chars` characters and are within
+    `edits` edits or differ in no more words than word_edits allows: one in 10 to 29 words, two in 30 to 49, and
+    so on. Earlier means a smaller doc_id (texts without one have places by hash), then a smaller line
     number; all lines are judged on the input. Blank lines stay. Null texts are one blank line. Columns named
     in `carried` follow; others are ignored. Rows equal in doc_id and text are treated alike.
 
-    Lines that share a segment are compared in one task; where over `crowd` rows do, they are first split by a
-    second segment, which loses no close pair.
+    Lines that share a segment or passage are compared in one task; where over `crowd` rows do, they are first
+    split by a second segment or by length, which loses no close pair.
     """
     rows = with_row_key(documents, carried)
     placed = rows.repartition("doc")
@@ -221,7 +283,7 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int
     first = lines.groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first")).select("line", "first.*")
 
     keys = rows.select("text").mapInArrow(_keys(edits, least_chars), "key long, line long")
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared(crowd), "key long, line long, crowded boolean").distinct()
+    shared = keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared(crowd), "key long, line long, crowded boolean").distinct()
     shared = materialize(shared, "line-keys")
     asked = shared.select("line").distinct().join(first, "line").groupBy("doc").agg(F.collect_list(F.struct("line", "place")).alias("asked"))
     texts = placed.join(asked, "doc").mapInArrow(_texts, "line long, content string, doc long, place long")

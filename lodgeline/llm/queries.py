@@ -69,7 +69,7 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """How many lines of each document repeat an earlier line, up to two edits, and a digest of the rest."""
+    """How many lines of each document repeat an earlier line, up to two edits or one word in about twenty, and a digest of the rest."""
     found = line_dedup.remove_repeated_lines(read(spark, root, "documents"), edits=2)
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 

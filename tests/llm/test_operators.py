@@ -145,6 +145,23 @@ def test_lines_within_two_edits_equal_brute_force(spark, crowd):
     assert {r.doc_id: r.text for r in found} == want and 20 < len(gone) < 140
 
 
+@pytest.mark.parametrize("crowd", [4096, 2])
+def test_long_lines_with_few_other_words_equal_brute_force(spark, crowd):
+    draw = np.random.default_rng(5)
+    lines = []
+    for k in range(160):
+        words = [f"{w}{n}" for w, n in zip(prose(k % 16, 8 + 5 * (k % 16)).split(), range(99))]
+        for _ in range(draw.integers(0, 6)):
+            at = draw.integers(0, len(words))
+            words[at:at + 1] = [[], ["replaced"], [words[at], "inserted"]][draw.integers(0, 3)]
+        lines.append(" ".join(words))
+    split = [x.split() for x in lines]
+    close = lambda a, b: edit_distance(split[a], split[b]) <= (min(len(split[a]), len(split[b])) + 10) // 20 or edit_distance(lines[a], lines[b]) <= 2
+    gone = {k for k in range(160) if any(close(k, x) for x in range(k % 16, k, 16))}
+    found = line_dedup.remove_repeated_lines(table(spark, dict(enumerate(lines))), crowd=crowd).collect()
+    assert {r.doc_id for r in found if r.n_removed} == gone and 20 < len(gone) < 140
+
+
 def test_nearest_vectors(spark):
     share_package(spark)
     draw = np.random.default_rng(3)
