@@ -4,7 +4,8 @@ The automaton over tokens starts with one state and an arc for every byte. Each
 one gadget: the state reached by `a` is copied without its arc for `b` (after `a`, a plain `b` would have
 been merged), every state with an arc for `a` gains one for `c`, and `c` ends where `b` ended. Paths
 through the result spell exactly the token sequences that the merges produce, so every prefix of a word
-has one path, and one last token.
+has one path, and one last token. The gadgets' arcs aren't stored: the time at which each merge comes is, and
+whether a state has an arc follows from these times when a text first needs it.
 
 Reading bytes, the automaton follows the paths of all tokens still open. Those sets of open tokens are the
 states of a byte-driven table, filled in when a transition is first needed. Encoding is one table look-up
