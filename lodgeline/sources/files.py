@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeline.sources.csv_lines import accepted_rows, parse_export_lines, rejected_lines
-from lodgeline.sources.sinks import materialize
+from lodgeline.sources.sinks import materialize, read_written
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as (src_file, line_no, line), the shape of the export-lines table.
@@ -57,4 +57,4 @@ def load_country_file(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a written model table back in full."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    return read_written(spark, root, name)

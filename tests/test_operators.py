@@ -98,7 +98,7 @@ def test_command_line_runs_a_job(spark, tmp_path):
 
     assert "fact_reservation" in batch_jobs() and "dim_hotel" in batch_jobs()
     main(["run", "dim_hotel", "--input", table_root("sf0.001"), "--output", str(tmp_path)])
-    written = spark.read.parquet(str(tmp_path / "dim_hotel")).count()
+    written = files.scan_table(spark, str(tmp_path), "dim_hotel").count()
     assert written == dimensions.dim_hotel(spark, table_root("sf0.001")).count()
 
 
