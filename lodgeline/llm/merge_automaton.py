@@ -226,9 +226,11 @@ class TextEncoder:
         codes = coded.indices.to_numpy().copy()
         codes[ends[:-1]] = first.indices.to_numpy() + len(inside)
         unsure = np.array([not p or p[0].isspace() for p in inside] + [False] * len(opening))
-        # Each piece starts at a sure word boundary, so one split of all pieces in a row splits each of them.
-        words = WORD_PATTERN.findall("".join([" " + p for p in inside]))
-        reach = np.cumsum([1 + len(p) for p in inside])
+        # Each sure piece starts at a word boundary, so one split of them in a row splits each. The others could
+        # take white space from the piece before them; texts that have one are split as a whole below.
+        sure = ["" if u else " " + p for p, u in zip(inside, unsure)]
+        words = WORD_PATTERN.findall("".join(sure))
+        reach = np.cumsum([len(p) for p in sure])
         owner = np.searchsorted(reach, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
         split = [WORD_PATTERN.findall(p) for p in opening]
         owner = np.concatenate([owner, np.repeat(np.arange(len(inside), len(unsure)), [len(x) for x in split])])

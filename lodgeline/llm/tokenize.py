@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgeline.llm.merge_automaton import decode, text_encoder, token_labels
 from lodgeline.llm.words import slices
 
-SMALL_BATCH = 4 << 20  # encoding and decoding take turns in one task, so each holds less at a time
+SMALL_BATCH = 1 << 20  # encoding and decoding take turns in one task, so each holds less at a time
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

@@ -6,11 +6,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lodgeline.llm import (language_model, line_dedup, packing, quality_classifier, quality_rules, simhash,
+from lodgeline.llm import (language_model, line_dedup, merge_automaton, packing, quality_classifier, quality_rules, simhash,
                            substring_dedup, tokenize, toxicity, vector_search)
 from lodgeline.session import share_package
 
@@ -93,6 +94,18 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, texts):
         assert row.text == text
 
 
+def test_white_space_at_the_edges_of_texts_in_one_batch():
+    spec, library = tokenize.read_tokenizer(tokenize.tokenizer_path()), Tokenizer.from_file(tokenize.tokenizer_path())
+    draw = np.random.default_rng(2)
+    parts = ["The end.", "New", " ", "  ", "\n", "\t", " x", "\u00a0", "it's", "12"]
+    texts = ["The end.\n", " New text here"] + ["".join(draw.choice(parts, draw.integers(0, 8))) for _ in range(3000)]
+    encoder = merge_automaton.text_encoder(spec)
+    for start in range(0, len(texts), 50):
+        batch = texts[start:start + 50]
+        found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_batch(pa.array(batch))]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in batch]
+
+
 def test_packing(spark, texts):
     path = tokenize.tokenizer_path()
     packed = packing.pack_documents(table(spark, texts), tokenize.read_tokenizer(path), capacity=256).toPandas()
