@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import language_model, line_dedup, packing, quality_classifier, quality_rules, simhash, substring_dedup, tokenize, toxicity, vector_search
+from lodgeline.llm import chat_windows, conversation_repair, language_model, line_dedup, packing, phrase_mining, quality_classifier, quality_rules, simhash, substring_dedup, tokenize, toxicity, vector_search
 from lodgeline.session import share_package
 from lodgeline.sources.tables import table_path
 
@@ -79,3 +83,73 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     scores = quality_classifier.quality_scores(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
     return scores.withColumn("held_out", held_out).withColumn("kept", F.col("quality") >= 0.5)
+
+
+def formatted_conversations(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """What the training windows of each conversation hold, read back from their text: digests of its turns and of all
+    text to learn from."""
+    windows = chat_windows.format_windows(conversations, tokenize.read_tokenizer(tokenize.tokenizer_path(folder=tokenizer_dir)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        held = None  # the conversation being read
+
+        def result() -> tuple:
+            return *held[:2], held[2].hexdigest(), held[3], held[4].hexdigest(), held[5]
+
+        for batch in batches:
+            done = []
+            for w in batch.to_pylist():
+                if held is None or held[0] != w["conv_id"]:
+                    done += [result()] if held else []
+                    held = [w["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                turns = chat_windows.new_turns(w["text"], w["new_from"])
+                for k, (role, text) in enumerate(turns):
+                    goes_on = k == 0 and w["continued"]
+                    ends = k < len(turns) - 1 or w["text"].endswith(chat_windows.CLOSE)
+                    held[1] += not goes_on
+                    held[2].update((("" if goes_on else role + "\n") + text + ("\n" if ends else "")).encode())
+                for span in w["loss"]:
+                    text = chat_windows.unescape(w["text"][span["start"]:span["end"]])
+                    held[3] += len(text)
+                    held[4].update(text.encode())
+                held[5] += len(w["text"])
+            yield pa.Table.from_pylist([dict(zip(names, r)) for r in done], schema).combine_chunks().to_batches()[0] if done else pa.RecordBatch.from_pylist([], schema)
+        if held:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, result()))], schema)
+
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+    return (windows.select("conv_id", "window", "text", "new_from", "continued", "loss").repartition("conv_id").sortWithinPartitions("conv_id", "window")
+            .mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that repair it, and a digest of the repaired turns."""
+    findings, turns = conversation_repair.repair_conversations(conversations)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, None
+        for batch in batches:
+            ids, digests = [], []
+            for conv, turn in zip(batch["conv_id"].to_pylist(), batch["turn"].to_pylist()):
+                if digest is None or conv != current:
+                    if digest:
+                        ids.append(current)
+                        digests.append(digest.hexdigest())
+                    current, digest = conv, hashlib.sha256(turn.encode())
+                else:
+                    digest.update(b"\n" + turn.encode())
+            yield pa.record_batch({"id": pa.array(ids, pa.int64()), "repaired_sha256": pa.array(digests, pa.string())})
+        if digest:
+            yield pa.record_batch({"id": pa.array([current], pa.int64()), "repaired_sha256": pa.array([digest.hexdigest()])})
+
+    hashed = (turns.select("conv_id", "place", F.concat("role", F.lit(":"), "text").alias("turn")).repartition("conv_id")
+              .sortWithinPartitions("conv_id", "place").mapInArrow(run, "id long, repaired_sha256 string"))
+    return (findings.join(hashed, findings["conv_id"].eqNullSafe(hashed["id"]), "left").drop("id")
+            .withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256))))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most remarkably."""
+    return phrase_mining.collocations(read(spark, root, "documents"))
