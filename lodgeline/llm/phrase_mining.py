@@ -1,8 +1,10 @@
 """Phrases whose words stand together far more often than chance, mined in shards.
 
 A phrase that reaches the support in all texts reaches a proportional share of it in at least one shard. So each shard
-is mined completely at its own, lowered support, the phrases found in any shard are united, and all of those, and
-no others, are counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at.
+is mined completely at its own, lowered support, the phrases found in any shard are united, and all of those are
+counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at. A shard that doesn't
+report a phrase holds it fewer times than its support, so the reports bound a phrase's count from above; phrases that
+can't reach the support in all texts are left out of the count.
 
 The united phrases travel as a bit table of bounded size. It lets every one of them through; some others may pass too,
 and drop out by their exact count.
@@ -23,7 +25,7 @@ from lodgeline.session import share_package
 from lodgeline.sources.sinks import materialize
 
 BREAKS = r".,;:!?\n\x0B\f\r"
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 3_000_000
 # The bit table: each key sets two bits in one of 256 blocks, which hold up to 2^20 bits each (32 MB in all).
 BLOCKS, BLOCK_BITS = 256, 20
 Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -34,9 +36,10 @@ class Shard:
 
     def __init__(self, words: list[pa.Array], langs: list[np.ndarray], names: list[str]):
         coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
+        words.clear()
         self.words, self.langs, self.lang = coded.dictionary, names, np.concatenate(langs)
         stop = pc.is_in(self.words, pa.array(["", "."])).to_numpy(zero_copy_only=False)
-        self.code = np.where(stop[coded.indices.to_numpy()], -1, coded.indices.to_numpy()).astype(np.int64)
+        self.code = np.where(stop[coded.indices.to_numpy()], -1, coded.indices.to_numpy()).astype(np.int32)
 
     def phrases(self, longest: int, keep: Keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length from 1: the length, and a place, the count and a 64-bit key of every phrase kept.
@@ -44,18 +47,18 @@ class Shard:
         keep(counts, keys, langs) chooses among the phrases of one length."""
         place = np.flatnonzero(self.code >= 0)
         names = word_hashes(pa.array(self.langs, pa.string()))
-        keys_of_words, number, single = word_hashes(self.words), np.full(len(self.code) + longest, -1), None
+        keys_of_words, number, shorter = word_hashes(self.words), np.full(len(self.code) + longest, -1, np.int32), None
         for length in range(1, longest + 1):
             last = self.code[place + length - 1]
-            before = self.lang[place].astype(np.int64) if length == 1 else number[place]
-            _, first, inverse, counts = np.unique(before * len(self.words) + last, return_index=True, return_inverse=True, return_counts=True)
+            before = self.lang[place] if length == 1 else number[place]
+            _, first, inverse, counts = np.unique(before.astype(np.int64) * len(self.words) + last, return_index=True, return_inverse=True, return_counts=True)
             at = place[first]
-            keys = mixed((names[self.lang[at]] if length == 1 else single[before[first]]) * BASE + keys_of_words[last[first]])
+            keys = mixed((names[self.lang[at]] if length == 1 else shorter[before[first]]) * BASE + keys_of_words[last[first]])
             kept = keep(counts, keys, self.lang[at])
             yield length, at[kept], counts[kept], keys[kept]
-            number = np.full(len(self.code) + longest, -1)
+            number[:] = -1
             number[place] = np.where(kept[inverse], inverse, -1)
-            single = keys
+            shorter = keys
             # A longer phrase starts where a kept one does, if another starts one word on.
             place = place[(number[place] >= 0) & (number[place + 1] >= 0)]
             if not len(place):
@@ -132,11 +135,20 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             here = np.bincount(shard.lang[shard.code >= 0], minlength=len(shard.langs)).tolist()
-            least = np.array([-(-support * n // max(known[lang], 1)) for n, lang in zip(here, shard.langs)])
-            for *_, keys in shard.phrases(longest, lambda counts, _, langs: counts >= least[langs]):
-                yield pa.record_batch({"key": keys.view(np.int64)})
-
-    keys = materialize(texts.mapInArrow(locally_frequent, "key long").distinct(), "phrase-keys")
+            least = np.array([max(1, -(-support * n // max(known[lang], 1))) for n, lang in zip(here, shard.langs)])
+            number = np.array([languages.index(lang) for lang in shard.langs], np.int32)
+            yield pa.record_batch({"lang": number, "key": pa.nulls(len(number), pa.int64()), "over": least - 1})
+            for _, at, counts, keys in shard.phrases(longest, lambda counts, _, langs: counts >= least[langs]):
+                lang = shard.lang[at]
+                yield pa.record_batch({"lang": number[lang], "key": keys.view(np.int64), "over": counts - least[lang] + 1})
+
+    # `over` sums what the shards that report a phrase have beyond one less than their support; rows without a key
+    # sum what all shards can hold of a phrase unreported.
+    languages = list(known)
+    reports = texts.mapInArrow(locally_frequent, "lang int, key long, over long").groupBy("lang", "key").agg(F.sum("over").alias("over"))
+    reports = materialize(reports, "phrase-reports")
+    unseen = F.create_map(*[F.lit(x) for r in reports.where("key IS NULL").collect() for x in (r["lang"], r["over"])] or [F.lit(0), F.lit(0)])
+    keys = reports.where(F.col("key").isNotNull() & (F.col("over") + unseen[F.col("lang")] >= support)).select("key")
     table, bits = bit_table(keys)
     shared = spark.sparkContext.broadcast(table)
 
