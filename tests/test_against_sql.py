@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgeline.plans import audits, cleaning, metrics, profiling, reservations
+from lodgeline.plans import audits, books, cleaning, guests, metrics, profiling, reservations
 from tests.conftest import assert_same_rows, duck_rows, table_root
 
 CASES = [
@@ -45,6 +45,10 @@ CASES = [
     (audits.audit_numeric_text, audits.NON_NUMERIC_TEXT_SQL),
     (audits.guest_history_check, audits.GUEST_HISTORY_SQL),
     (audits.find_redelivered_rows, audits.REDELIVERED_ROWS_SQL),
+    (guests.find_overlapping_stays, guests.OVERLAPPING_STAYS_SQL),
+    (guests.customer_history, guests.CUSTOMER_HISTORY_SQL),
+    (guests.guest_return_cohorts, guests.RETURN_COHORTS_SQL),
+    (books.booking_curve_by_arrival_month, books.BOOKING_CURVE_SQL),
     (audits.audit_row_counts, reservations.ROW_COUNT_RECONCILIATION_SQL),
 ]
 
