@@ -3,6 +3,8 @@ invariants of the ids themselves."""
 
 from __future__ import annotations
 
+import unicodedata
+
 import pytest
 
 from lodgeline.plans import dimensions, reservations
@@ -143,6 +145,54 @@ def test_fact_matches_sql_and_keys_resolve(spark, folder):
             assert segments[r.ms_id] == expected
 
 
+def members(spark, root) -> dict:
+    """For each lookup column of the fact: id -> lower-case member."""
+    name = lambda job, key, *parts: {r[key]: tuple(r[p].lower() for p in parts) for r in job(spark, root).collect()}
+    rooms = name(dimensions.dim_room_type, "room_id", "room_code", "hotel_name")
+    return {"ms_id": name(dimensions.dim_market_segment, "ms_id", "ms_name"), "dc_id": name(dimensions.dim_distribution_channel, "dc_id", "dc_name"),
+            "meal_id": name(dimensions.dim_meal, "meal_id", "meal_code"), "ct_id": name(dimensions.dim_customer_type, "ct_id", "ct_code"),
+            "reserved_room_id": rooms, "assigned_room_id": rooms}
+
+
+RAW_MEMBERS_SQL = """
+SELECT DISTINCT src_file, src_line, lower(market_segment) ms_id, lower(distribution_channel) dc_id, lower(meal) meal_id, lower(customer_type) ct_id,
+  lower(hotel) hotel, lower(reserved_room_type) reserved, lower(assigned_room_type) assigned,
+  CASE WHEN regexp_matches(trim(agent), '^[+-]?[0-9]+(\\.[0-9]*)?$') THEN round(CAST(trim(agent) AS DECIMAL(38,10)))::INT END agent,
+  CASE WHEN regexp_matches(trim(company), '^[+-]?[0-9]+(\\.[0-9]*)?$') THEN round(CAST(trim(company) AS DECIMAL(38,10)))::INT END company
+FROM booking_extract
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_key_of_fact_and_probes_names_the_raw_member(spark, folder):
+    root = table_root(folder)
+    known, want = members(spark, root), {}
+    for file, line, ms, dc, meal, ct, hotel, reserved, assigned, agent, company in duck_rows(root, RAW_MEMBERS_SQL):
+        one = lambda text, sentinel=True: None if text is None or sentinel and text == "undefined" else (text,)
+        room = lambda code: None if code is None or hotel is None else (code, hotel)
+        want[file, line] = {"ms_id": one(ms), "dc_id": one(dc), "meal_id": one(meal), "ct_id": one(ct, False), "reserved_room_id": room(reserved),
+                            "assigned_room_id": room(assigned), "agent_id": agent, "company_id": company}
+    for r in reservations.fact_reservation(spark, root).collect():
+        found = {c: None if r[c] is None else known[c][r[c]] for c in known} | {"agent_id": r.agent_id, "company_id": r.company_id}
+        assert found == want[r.src_file, r.src_line]
+    columns = {"market_segment": "ms_id", "distribution_channel": "dc_id", "meal": "meal_id", "customer_type": "ct_id", "agent": "agent_id", "company": "company_id"}
+    guests = {r.customer_id: r for r in dimensions.dim_customer(spark, root).collect()}
+    for r in reservations.audit_join_probes(spark, root).collect():
+        if r.probe == "customer":
+            if r.resolved_key is not None:
+                first, last = r.raw_value.split(" ")[0], r.raw_value.split(" ")[-1]
+                guest = guests[r.resolved_key]
+                assert (plain(guest.c_first_name), plain(guest.c_last_name)) == (plain(first), plain(last))
+            continue
+        column = columns[r.probe]
+        found = r.resolved_key if r.resolved_key is None or column not in known else known[column][r.resolved_key]
+        assert found == want[r.src_file, r.src_line][column], r
+
+
+def plain(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+
+
 def test_bridge_follows_fact(spark):
     root = table_root("sf0.01")
     bridge = reservations.bridge_reservation_room(spark, root).collect()
