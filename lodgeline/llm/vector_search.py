@@ -21,17 +21,24 @@ CHUNK = 4096  # vectors that meet a group of queries at once
 CHUNK_SCHEMA = "chunk long, vectors binary, ids binary, numbers binary, queries binary, query_ids binary, query_numbers binary, floors binary"
 
 
+def _lowest(scores: np.ndarray):
+    """What stands for no score."""
+    return -np.inf if scores.dtype == np.float64 else np.iinfo(np.int64).min
+
+
 def _top(scores: np.ndarray, k: int) -> np.ndarray:
     """The k-th highest of each row, or the least possible score if there are fewer."""
-    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), _lowest(scores))
+
+
+def _exact_in_float(queries: np.ndarray, vectors: np.ndarray) -> bool:
+    """Whether floating point, which is fast, holds every sum of products exactly."""
+    return float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1] < 2 ** 53
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products; in floating point only where every sum is exact."""
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    if largest < 2 ** 53:
-        return queries.astype(np.float64) @ vectors.T.astype(np.float64)
-    return (queries.astype(object) @ vectors.T.astype(object)).astype(np.float64)
+    """Inner products, as whole numbers where floating point would round them."""
+    return queries.astype(np.float64) @ vectors.T.astype(np.float64) if _exact_in_float(queries, vectors) else queries @ vectors.T
 
 
 def _chunks(k: int):
@@ -44,10 +51,10 @@ def _chunks(k: int):
                 vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = rows["vector"].flatten().to_numpy()
                 asked = np.flatnonzero(rows["asked"].to_numpy(zero_copy_only=False))
                 home = _scores(vectors[asked], vectors)
-                home[np.arange(len(asked)), asked] = -np.inf
+                home[np.arange(len(asked)), asked] = _lowest(home)
                 ids, numbers = rows["vec_id"].to_numpy(), rows["number"].to_numpy()
                 packed = {"vectors": vectors, "ids": ids, "numbers": numbers, "queries": vectors[asked], "query_ids": ids[asked],
-                          "query_numbers": numbers[asked], "floors": _top(home, k)}
+                          "query_numbers": numbers[asked], "floors": np.nextafter(_top(home, k).astype(np.float64), -np.inf)}
                 yield pa.record_batch({"chunk": numbers[:1]} | {name: [values.tobytes()] for name, values in packed.items()})
 
     return run
@@ -63,23 +70,29 @@ def _search(k: int):
                 width = min(vectors.shape[1], queries.shape[1])
                 vectors, queries = vectors[:, :width], queries[:, :width]
                 kth = np.frombuffer(row["floors"], np.float64).copy()
+                own = lambda who, part: query_numbers[who][:, None] == numbers[part]
                 starts = np.arange(0, len(ids), BLOCK)
                 high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
                 bounds = _scores(np.maximum(queries, 0), high) + _scores(np.minimum(queries, 0), low)
-                order = np.argsort(-bounds, axis=1)
-                best = np.full((len(queries), len(ids)), -np.inf)
-                for turn in range(len(starts)):
-                    block = order[:, turn]
-                    live = bounds[np.arange(len(queries)), block] >= kth
-                    if not live.any():
-                        break
-                    for b in np.unique(block[live]):
-                        who, part = np.flatnonzero(live & (block == b)), slice(starts[b], starts[b] + BLOCK)
-                        best[who, part] = _scores(queries[who], vectors[part])
-                        own = query_numbers[who][:, None] == numbers[part]
-                        best[who, part] = np.where(own, -np.inf, best[who, part])
-                    kth = np.maximum(kth, _top(best, k))
-                who, what = np.nonzero((best >= kth[:, None]) & (best > -np.inf))
+                everyone = slice(None)
+                if not _exact_in_float(queries, vectors) or (bounds >= kth[:, None]).all():
+                    # No block can be ruled out: all are scored at once.
+                    best = _scores(queries, vectors)
+                    best[own(everyone, everyone)] = _lowest(best)
+                    kth = _top(best, k) if best.dtype != np.float64 else np.maximum(kth, _top(best, k))
+                else:
+                    order = np.argsort(-bounds, axis=1)
+                    best = np.full((len(queries), len(ids)), -np.inf)
+                    for turn in range(len(starts)):
+                        block = order[:, turn]
+                        live = bounds[np.arange(len(queries)), block] >= kth
+                        if not live.any():
+                            break
+                        for b in np.unique(block[live]):
+                            who, part = np.flatnonzero(live & (block == b)), slice(starts[b], starts[b] + BLOCK)
+                            best[who, part] = np.where(own(who, part), -np.inf, _scores(queries[who], vectors[part]))
+                        kth = np.maximum(kth, _top(best, k))
+                who, what = np.nonzero((best >= kth[:, None]) & (best > _lowest(best)))
                 yield pa.record_batch({"query_number": query_numbers[who], "query_id": query_ids[who],
                                        "vec_id": ids[what], "score": best[who, what].astype(np.int64)})
 

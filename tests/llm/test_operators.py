@@ -175,10 +175,11 @@ def test_long_lines_with_few_other_words_equal_brute_force(spark, crowd):
     assert {r.doc_id for r in found if r.n_removed} == gone and 20 < len(gone) < 140
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("scale", [1, 3 ** 17])  # large components have sums that floating point can't hold
+def test_nearest_vectors(spark, scale):
     share_package(spark)
     draw = np.random.default_rng(3)
-    vectors = draw.integers(-9, 9, (700, 5))
+    vectors = draw.integers(-9, 9, (700, 5)) * scale
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(900, None), (920, [1, None, 2, 3, 4]), (None, [1, 1, 1, 1, 1])]
     found = vector_search.exact_neighbours(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 7).toPandas()
     for query, rows in found.sort_values("rank").groupby("query_id"):
