@@ -2,10 +2,14 @@
 
 A phrase that reaches the support in all texts reaches a proportional share of it in at least one shard. So each shard
 is mined completely at its own, lowered support, the phrases found in any shard are united, and all of those are
-counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at. A shard that doesn't
+counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at, so phrases of over
+three words follow from those of three, which alone are reported. A shard that doesn't
 report a phrase holds it fewer times than its support, so the reports bound a phrase's count from above; phrases that
 can't reach the support in all texts are left out of the count.
 
+Words and pairs of words are counted in all texts beforehand, so the shards look for longer phrases among frequent pairs
+only. In a large corpus the share of the support that falls to a shard is low, and would rule out little by itself.
+
 The united phrases travel as a bit table of bounded size. It lets every one of them through; some others may pass too,
 and drop out by their exact count.
 """
@@ -20,15 +24,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.words import BASE, mixed, slices, word_hashes
+from lodgeline.llm.words import BASE, mixed, release_memory, slices, word_hashes
 from lodgeline.session import share_package
 from lodgeline.sources.sinks import materialize
 
 BREAKS = r".,;:!?\n\x0B\f\r"
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 3_000_000  # mined together
+COUNTED_WORDS = 800_000  # counted together where no support applies
+REPORTED = 3  # words of the longest phrases that shards report
 # The bit table: each key sets two bits in one of 256 blocks, which hold up to 2^20 bits each (32 MB in all).
 BLOCKS, BLOCK_BITS = 256, 20
-Keep = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Keep = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct value the place of its first use and the number of uses, and the value's number at every place."""
+    _, first, inverse, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    return first, inverse, counts
+
+
+def grouped_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same without sorting, for values not much higher than their number."""
+    counts = np.bincount(values)
+    found = np.flatnonzero(counts)
+    number = np.zeros(len(counts), np.int32)
+    number[found] = np.arange(len(found))
+    inverse, first = number[values], np.zeros(len(found), np.int64)
+    first[inverse[::-1]] = np.arange(len(values) - 1, -1, -1)
+    return first, inverse, counts[found]
 
 
 class Shard:
@@ -44,18 +67,22 @@ class Shard:
     def phrases(self, longest: int, keep: Keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length from 1: the length, and a place, the count and a 64-bit key of every phrase kept.
 
-        keep(counts, keys, langs) chooses among the phrases of one length."""
+        keep(length, counts, keys, langs) chooses among the phrases of one length."""
         place = np.flatnonzero(self.code >= 0)
         names = word_hashes(pa.array(self.langs, pa.string()))
-        keys_of_words, number, shorter = word_hashes(self.words), np.full(len(self.code) + longest, -1, np.int32), None
+        keys_of_words = np.concatenate([word_hashes(self.words.slice(k, 1 << 15)) for k in range(0, len(self.words), 1 << 15)])
+        number, shorter = np.full(len(self.code) + longest, -1, np.int32), None
         for length in range(1, longest + 1):
             last = self.code[place + length - 1]
             before = self.lang[place] if length == 1 else number[place]
-            _, first, inverse, counts = np.unique(before.astype(np.int64) * len(self.words) + last, return_index=True, return_inverse=True, return_counts=True)
+            groups = grouped_words if length == 1 else grouped
+            first, inverse, counts = groups(before.astype(np.int64) * len(self.words) + last)
             at = place[first]
             keys = mixed((names[self.lang[at]] if length == 1 else shorter[before[first]]) * BASE + keys_of_words[last[first]])
-            kept = keep(counts, keys, self.lang[at])
+            kept = keep(length, counts, keys, self.lang[at])
             yield length, at[kept], counts[kept], keys[kept]
+            if length == longest:
+                return
             number[:] = -1
             number[place] = np.where(kept[inverse], inverse, -1)
             shorter = keys
@@ -68,20 +95,24 @@ class Shard:
         return pc.binary_join_element_wise(*[self.words.take(pa.array(self.code[at + k])) for k in range(length)], " ")
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Shard]:
+    """The texts of one task in shards of about `limit` words."""
     words, langs, names, size = [], [], {}, 0
-    for batch in slices(batches):
+    for batch in slices(batches, limit=2 << 20):
         spaced = pc.replace_substring_regex(pc.ascii_lower(batch["text"].cast(pa.string())), f"[{BREAKS}]", " . ")
         split = pc.ascii_split_whitespace(pc.binary_join_element_wise(spaced, ".", " "))
         own = np.array([names.setdefault(x, len(names)) for x in batch["lang"].to_pylist()], np.int32)
         words.append(split.flatten())
         langs.append(np.repeat(own, np.diff(split.offsets.to_numpy())))
         size += len(words[-1])
-        if size >= SHARD_WORDS:
+        if size >= limit:
             yield Shard(words, langs, list(names))
             words, langs, names, size = [], [], {}, 0
+            release_memory()
     if size:
         yield Shard(words, langs, list(names))
+    words.clear()
+    release_memory()
 
 
 def key_bits(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,13 +163,25 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
     # One number for each language; languages are few.
     known = {row.lang: row.n for row in totals.collect()}
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, COUNTED_WORDS):
+            for _, _, counts, keys in shard.phrases(2, lambda _, counts, *__: counts > 0):
+                yield pa.record_batch({"key": keys.view(np.int64), "uses": counts.astype(np.int64)})
+
+    common = texts.mapInArrow(pairs, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= support)
+    common = materialize(common.select("key"), "frequent-pairs")
+    known_pairs = spark.sparkContext.broadcast(bit_table(common))
+
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
+        for shard in shards(batches, SHARD_WORDS):
             here = np.bincount(shard.lang[shard.code >= 0], minlength=len(shard.langs)).tolist()
             least = np.array([max(1, -(-support * n // max(known[lang], 1))) for n, lang in zip(here, shard.langs)])
             number = np.array([languages.index(lang) for lang in shard.langs], np.int32)
             yield pa.record_batch({"lang": number, "key": pa.nulls(len(number), pa.int64()), "over": least - 1})
-            for _, at, counts, keys in shard.phrases(longest, lambda counts, _, langs: counts >= least[langs]):
+            frequent = lambda length, counts, keys, langs: (counts >= least[langs]) & (length > 2 or holds(*known_pairs.value, keys))
+            for length, at, counts, keys in shard.phrases(min(longest, REPORTED), frequent):
+                if length < 3:
+                    continue
                 lang = shard.lang[at]
                 yield pa.record_batch({"lang": number[lang], "key": keys.view(np.int64), "over": counts - least[lang] + 1})
 
@@ -148,14 +191,13 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
     reports = texts.mapInArrow(locally_frequent, "lang int, key long, over long").groupBy("lang", "key").agg(F.sum("over").alias("over"))
     reports = materialize(reports, "phrase-reports")
     unseen = F.create_map(*[F.lit(x) for r in reports.where("key IS NULL").collect() for x in (r["lang"], r["over"])] or [F.lit(0), F.lit(0)])
-    keys = reports.where(F.col("key").isNotNull() & (F.col("over") + unseen[F.col("lang")] >= support)).select("key")
-    table, bits = bit_table(keys)
-    shared = spark.sparkContext.broadcast(table)
+    longer = reports.where(F.col("key").isNotNull() & (F.col("over") + unseen[F.col("lang")] >= support)).select("key")
+    shared = spark.sparkContext.broadcast(bit_table(common.unionByName(longer)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
+        for shard in shards(batches, COUNTED_WORDS):
             names = pa.array(shard.langs, pa.string())
-            for length, at, counts, _ in shard.phrases(longest, lambda _, keys, __: holds(shared.value, bits, keys)):
+            for length, at, counts, _ in shard.phrases(longest, lambda length, _, keys, __: (length > REPORTED) | holds(*shared.value, keys)):
                 yield pa.record_batch({"lang": names.take(pa.array(shard.lang[at])), "phrase": shard.spelled(at, length),
                                        "size": np.full(len(at), length, np.int32), "f": counts.astype(np.int64)})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +49,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
                 yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark's Python workers live on after a task, and keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError, TypeError):
+        pass  # another C library, which has no such call
+
+
 def word_codes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For all words of the texts in a row their index in a dictionary of distinct words, the number of words
     of each text, and the dictionary. A null text has no words."""
