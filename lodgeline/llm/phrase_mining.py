@@ -2,8 +2,7 @@
 
 A phrase that reaches the support in all texts reaches a proportional share of it in at least one shard. So each shard
 is mined completely at its own, lowered support, the phrases found in any shard are united, and all of those are
-counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at, so phrases of over
-three words follow from those of three, which alone are reported. A shard that doesn't
+counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at. A shard that doesn't
 report a phrase holds it fewer times than its support, so the reports bound a phrase's count from above; phrases that
 can't reach the support in all texts are left out of the count.
 
@@ -31,7 +30,6 @@ from lodgeline.sources.sinks import materialize
 BREAKS = r".,;:!?\n\x0B\f\r"
 SHARD_WORDS = 3_000_000  # mined together
 COUNTED_WORDS = 800_000  # counted together where no support applies
-REPORTED = 3  # words of the longest phrases that shards report
 # The bit table: each key sets two bits in one of 256 blocks, which hold up to 2^20 bits each (32 MB in all).
 BLOCKS, BLOCK_BITS = 256, 20
 Keep = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -179,7 +177,7 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
             number = np.array([languages.index(lang) for lang in shard.langs], np.int32)
             yield pa.record_batch({"lang": number, "key": pa.nulls(len(number), pa.int64()), "over": least - 1})
             frequent = lambda length, counts, keys, langs: (counts >= least[langs]) & (length > 2 or holds(*known_pairs.value, keys))
-            for length, at, counts, keys in shard.phrases(min(longest, REPORTED), frequent):
+            for length, at, counts, keys in shard.phrases(longest, frequent):
                 if length < 3:
                     continue
                 lang = shard.lang[at]
@@ -197,7 +195,7 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, COUNTED_WORDS):
             names = pa.array(shard.langs, pa.string())
-            for length, at, counts, _ in shard.phrases(longest, lambda length, _, keys, __: (length > REPORTED) | holds(*shared.value, keys)):
+            for length, at, counts, _ in shard.phrases(longest, lambda _, __, keys, ___: holds(*shared.value, keys)):
                 yield pa.record_batch({"lang": names.take(pa.array(shard.lang[at])), "phrase": shard.spelled(at, length),
                                        "size": np.full(len(at), length, np.int32), "f": counts.astype(np.int64)})
 
