@@ -37,8 +37,12 @@ Keep = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct value the place of its first use and the number of uses, and the value's number at every place."""
-    _, first, inverse, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-    return first, inverse, counts
+    order = np.argsort(values, kind="stable")
+    new = np.diff(values[order]) != 0
+    cuts = np.concatenate([[0], np.flatnonzero(new) + 1])[:len(values)]
+    inverse = np.zeros(len(values), np.int32)
+    inverse[order[1:]] = np.cumsum(new, dtype=np.int32)
+    return order[cuts], inverse, np.diff(cuts, append=len(values))
 
 
 def grouped_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +52,7 @@ def grouped_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     number = np.zeros(len(counts), np.int32)
     number[found] = np.arange(len(found))
     inverse, first = number[values], np.zeros(len(found), np.int64)
-    first[inverse[::-1]] = np.arange(len(values) - 1, -1, -1)
+    first[inverse[::-1]] = np.arange(len(values) - 1, -1, -1, dtype=np.int32)
     return first, inverse, counts[found]
 
 
@@ -66,15 +70,18 @@ class Shard:
         """For each length from 1: the length, and a place, the count and a 64-bit key of every phrase kept.
 
         keep(length, counts, keys, langs) chooses among the phrases of one length."""
-        place = np.flatnonzero(self.code >= 0)
+        place = np.flatnonzero(self.code >= 0).astype(np.int32)
         names = word_hashes(pa.array(self.langs, pa.string()))
         keys_of_words = np.concatenate([word_hashes(self.words.slice(k, 1 << 15)) for k in range(0, len(self.words), 1 << 15)])
         number, shorter = np.full(len(self.code) + longest, -1, np.int32), None
         for length in range(1, longest + 1):
             last = self.code[place + length - 1]
             before = self.lang[place] if length == 1 else number[place]
-            groups = grouped_words if length == 1 else grouped
-            first, inverse, counts = groups(before.astype(np.int64) * len(self.words) + last)
+            both = before.astype(np.int64)
+            both *= len(self.words)
+            both += last
+            first, inverse, counts = (grouped_words if length == 1 else grouped)(both)
+            del both
             at = place[first]
             keys = mixed((names[self.lang[at]] if length == 1 else shorter[before[first]]) * BASE + keys_of_words[last[first]])
             kept = keep(length, counts, keys, self.lang[at])
@@ -82,8 +89,9 @@ class Shard:
             if length == longest:
                 return
             number[:] = -1
-            number[place] = np.where(kept[inverse], inverse, -1)
+            number[place] = np.where(kept[inverse], inverse, np.int32(-1))
             shorter = keys
+            del before, last, inverse
             # A longer phrase starts where a kept one does, if another starts one word on.
             place = place[(number[place] >= 0) & (number[place + 1] >= 0)]
             if not len(place):
