@@ -46,7 +46,7 @@ def _anchor_rows(window: int):
     return run
 
 
-def _window_rows(window: int):
+def _window_rows(window: int, keep_first: bool):
     period = cover_for(window)[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def _window_rows(window: int):
             np.add.at(edges, marks + 1, -1)
             at = np.flatnonzero((np.cumsum(edges)[:-1] > 0) & (place + window <= counts[owner]))
             twin = batch["twin"].to_numpy().astype(np.int64)[owner[at]]
-            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], twin << 32 | place[at])
+            yield places(hashes[at], batch["doc"].to_numpy()[owner[at]], twin << 32 | place[at], keep_first)
 
     return run
 
@@ -99,15 +99,16 @@ def _cut(window: int, keep_layout: bool, carried: list[str]):
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_layout: bool = False, carried: list[str] = ()) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_layout: bool = False, carried: list[str] = (), keep_first: bool = False) -> DataFrame:
     """doc_id, twin, text, n_words and n_removed of every row of documents.
 
     A word goes if a window of `window` words covers it whose word sequence also starts anywhere else, in the
     same text or another; all windows are judged on the input, so no occurrence of a repeated passage stays.
-    The text that stays is joined by single spaces, or keeps its white space (keep_layout). Null and short
+    With keep_first, only windows go whose sequence also starts earlier: at a smaller doc_id (texts without one have
+    places by hash), or further up in the same text. Each passage then stays once; text that repeats itself over and
+    over shrinks to one turn. Rows equal in doc_id and text are treated alike. The text that stays is joined by single spaces, or keeps its white space (keep_layout). Null and short
     texts have no window and lose nothing. `twin` is a hash of the input text; it tells rows apart that share
-    a doc_id. Columns named in
-    `carried` follow; others are ignored. Windows are compared by 64-bit hashes.
+    a doc_id. Columns named in `carried` follow; others are ignored. Windows are compared by 64-bit hashes.
 
     Two narrow shuffles carry hashes and places, one carries the texts, read by both joins.
     """
@@ -116,6 +117,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_layout
     for_doc = lambda found: found.groupBy("doc").agg(F.collect_list("place").alias("places"))
     anchors = repeated_places(rows.select("text", "doc").mapInArrow(_anchor_rows(window), PLACE_SCHEMA))
     windows = placed.join(for_doc(anchors), "doc")
-    found = repeated_places(windows.mapInArrow(_window_rows(window), PLACE_SCHEMA))
+    found = repeated_places(windows.mapInArrow(_window_rows(window, keep_first), PLACE_SCHEMA), keep_first)
     return (placed.join(for_doc(found), "doc", "left")
             .mapInArrow(_cut(window, keep_layout, list(carried)), "doc_id long, twin int, text string, n_words long, n_removed long" + carried_schema(documents, carried)))

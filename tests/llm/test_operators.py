@@ -57,6 +57,22 @@ def test_repeated_passages(spark, texts):
     assert want[24][1] == 40 and want[26][1] == 3000
 
 
+def test_first_copies_of_passages_stay(spark, texts):
+    around = {40: f"{prose(50, 9)} {prose(99, 40)}", 41: " ".join(["again and"] * 60), 19: f"{prose(7, 3000)[:900]} {prose(99, 40)} x"}
+    rows, seen, want = sorted((texts | around).items()), set(), {}
+    for doc, text in rows:
+        w, gone = words(text), set()
+        for i in range(len(w) - 34):
+            window = tuple(w[i:i + 35])
+            gone |= set(range(i, i + 35)) if window in seen else set()
+            seen.add(window)
+        want[doc] = b" ".join(x for j, x in enumerate(w) if j not in gone).decode()
+    rows += [rows[0], (19, around[19])]  # repeated rows are treated like the first
+    found = substring_dedup.remove_repeated_passages(table(spark, rows[::-1]).repartition(5), 35, keep_first=True).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted([*want.items(), (1, want[1]), (19, want[19])])
+    assert prose(99, 40) in want[19] and want[24] == "a b" and want[41] == "again and"
+
+
 def test_rows_with_one_or_no_id_stay_apart(spark):
     same = prose(1, 50)
     rows = [(1, same), (1, prose(2, 80)), (None, same), (None, None), (1, prose(2, 80))]
