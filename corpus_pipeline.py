@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document without the passages of 35 or more words that occur elsewhere too."""
-    return _documents(substring_dedup.remove_repeated_passages(docs, window=35, keep_layout=True, carried=["lang", "source"]))
+    """Every document without the passages of 35 or more words that occur earlier too; the first copy stays."""
+    return _documents(substring_dedup.remove_repeated_passages(docs, window=35, keep_layout=True, carried=["lang", "source"], keep_first=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
