@@ -44,6 +44,12 @@ def test_sequences_hold_every_kept_document_once(spark, root):
     assert packed[packed["doc_id"] == 1009]["length"].sum() > 2048
 
 
+def test_a_repeated_passage_stays_in_the_first_document(spark, root):
+    found = corpus_pipeline.drop_repeated_passages(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    holders = [r.doc_id for r in found.where(F.col("text").contains(sentence(900, 60))).collect()]
+    assert holders == [1001]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_extra_columns_and_empty_tables(spark, root, name, stage):
     documents = spark.read.parquet(f"{root}/documents.parquet").where("doc_id IS NULL OR doc_id > 1000")
