@@ -191,18 +191,19 @@ class HotelModel:
         """src_row, where the staging rows are numbered."""
         return [c for c in self.stg.columns if c == "src_row"]
 
+    @staticmethod
+    def lookup_keys() -> list:
+        """Staging columns as the keys that the category and room lookups compare."""
+        return [tx.category_key(column).alias(key) for column, key in (
+            ("market_segment", "_ms"), ("distribution_channel", "_dc"), ("meal", "_meal"), ("customer_type", "_ct"),
+            ("hotel", "_hotel"), ("reserved_room_type", "_rr"), ("assigned_room_type", "_ar"))]
+
     def fact_base(self) -> DataFrame:
         """Staging rows projected to fact measures and lookup keys, small lookups resolved."""
         arrival = dt.arrival_date()
         base = self.stg.select(
             "src_file", "src_line", *self.row_number,
-            tx.category_key("market_segment").alias("_ms"),
-            tx.category_key("distribution_channel").alias("_dc"),
-            tx.category_key("meal").alias("_meal"),
-            tx.category_key("customer_type").alias("_ct"),
-            tx.category_key("hotel").alias("_hotel"),
-            tx.category_key("reserved_room_type").alias("_rr"),
-            tx.category_key("assigned_room_type").alias("_ar"),
+            *self.lookup_keys(),
             tx.rounded_int_from_text("agent").alias("agent_id"),
             tx.rounded_int_from_text("company").alias("company_id"),
             "deposit_type", "reservation_status",
@@ -225,6 +226,10 @@ class HotelModel:
             F.when(F.col("name").isNotNull(), tx.fold_text("name")).alias("_nk"),
             F.coalesce(tx.fold_text("email"), F.lit(NULL_EMAIL)).alias("_ek"),
         )
+        return self.resolve_lookups(base)
+
+    def resolve_lookups(self, base: DataFrame) -> DataFrame:
+        """Rows that hold the lookup keys, with the ids of the category and room dimensions."""
         # Agent and company ids are the numbers themselves: their dimensions hold every number
         # found in the same staging rows, so a lookup join would return the value unchanged.
         lookups = [
