@@ -221,6 +221,16 @@ def test_toxic_words_raise_the_score(spark):
     assert all((found[k] > 0.5) == (k % 3 == 0) for k in range(160, 240)) and found[999] < 0.5
 
 
+def test_toxicity_made_of_ordinary_words(spark):
+    # Invented sentences. Both kinds of texts hold the same words; only toxic ones hold them in this order.
+    threat = "we know where you live and we will come".split()
+    other = lambda k: np.random.default_rng(k).permutation(threat)
+    documents = table(spark, {k: f"{prose(k, 40)} {' '.join(threat if k % 3 == 0 else other(k))} {prose(k + 1, 20)}" for k in range(360)} | {998: "", 999: None})
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(240)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents, labels).collect()}
+    assert sum((found[k] > 0.5) == (k % 3 == 0) for k in range(240, 360)) >= 117 and found[998] == found[999] < 0.5
+
+
 def test_toxicity_keeps_the_share_of_all_labels_when_a_class_is_cut(spark):
     # Invented sentences; "grubnak" stands for an insult. All toxic texts have it, and twice as many ordinary ones.
     documents = table(spark, [(k, prose(k, 40) + (" you grubnak" if k % 10 < 3 else "")) for k in range(1200)])
