@@ -138,8 +138,9 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, sample_rows: int
         known.where("toxic = 0").orderBy(draw).limit(sample_rows)).withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(2)))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most 2 * sample_rows labels
     counted = texts.select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
+    repeated = (F.col("bits") == LETTER) | (F.col("toxic") + F.col("ordinary") > 1)  # pairs of words seen once say little, and are most
     halves = [counted.where(F.col("fold") == fold).drop("fold").mapInArrow(_counted, "bits int, gram long, toxic long, ordinary long")
-              .groupBy("bits", "gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow().to_pandas() for fold in (0, 1)]
+              .groupBy("bits", "gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).where(repeated).toArrow().to_pandas() for fold in (0, 1)]
 
     def evidence(rows: DataFrame, counts: pd.DataFrame) -> DataFrame:
         """key and the evidence of every row's text."""
