@@ -200,8 +200,8 @@ class HotelModel:
 
     def fact_base(self) -> DataFrame:
         """Staging rows projected to fact measures and lookup keys, small lookups resolved."""
-        arrival = dt.arrival_date()
-        base = self.stg.select(
+        arrival = F.col("__arrival")
+        base = self.stg.withColumn("__arrival", dt.arrival_date()).select(
             "src_file", "src_line", *self.row_number,
             *self.lookup_keys(),
             tx.rounded_int_from_text("agent").alias("agent_id"),

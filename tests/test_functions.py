@@ -106,3 +106,13 @@ def test_no_python_functions_in_row_expressions(spark):
     plan = df.select(tx.fold_text(tx.first_name("name")), tx.card_last4("card"), F.lower("email"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_dates_follow_the_calendar(spark):
+    parts = [(2023, 2, 29), (2024, 2, 29), (1900, 2, 29), (2000, 2, 29), (2023, 4, 31), (2023, 12, 31), (2023, 13, 1), (0, 1, 1), (2023, 1, 0), (None, 1, 1), (2023, None, 1), (2023, 1, None)]
+    rows = spark.createDataFrame([(*p, k) for k, p in enumerate(parts)], "y int, m int, d int, k int")
+    found = rows.select("k", dt.safe_date("y", "m", "d").alias("v")).where("v IS NOT NULL").collect()
+    assert {r.k: str(r.v) for r in found} == {1: "2024-02-29", 3: "2000-02-29", 5: "2023-12-31"}
+    texts = ["2023-2-3", "2023-02-30", "0000-01-01", " 2023-01-01", "2023-01-01\n", "2023-01", "23-01-01", "2023-13-01", "0001-01-01", None]
+    rows = spark.createDataFrame([(x, k) for k, x in enumerate(texts)], "x string, k int")
+    assert {r.k: str(r.v) for r in rows.select("k", dt.status_date("x").alias("v")).where("v IS NOT NULL").collect()} == {0: "2023-02-03", 8: "0001-01-01"}
