@@ -174,6 +174,24 @@ def test_lines_within_two_edits_equal_brute_force(spark, crowd):
     assert {r.doc_id: r.text for r in found} == want and 20 < len(gone) < 140
 
 
+def test_keys_of_many_lines_travel_in_few_rows():
+    lines = [f"{prose(k, 12)} {k}" for k in range(300)]
+    rows = [row for batch in line_dedup._keys(2, 20, 8)(iter([pa.record_batch({"text": ["\n".join(lines), lines[7] + "x"]})])) for row in batch.to_pylist()]
+    assert len(rows) == len({row["bucket"] for row in rows}) <= 8
+    pairs = {(key, line) for row in rows for key, line in zip(np.frombuffer(row["keys"], np.uint64).tolist(), np.frombuffer(row["lines"], np.int64).tolist())}
+    one, other = line_dedup._hashes(pa.array([lines[7], lines[7] + "x"])).tolist()
+    assert {key for key, line in pairs if line == one} & {key for key, line in pairs if line == other}
+
+
+def test_within_equals_edit_distance():
+    draw = np.random.default_rng(2)
+    for k in range(300):
+        a = prose(k, 1 + k % 9)
+        b = altered(altered(a, draw), draw)
+        for edits in range(5):
+            assert line_dedup.within(a, b, edits) == (edit_distance(a, b) <= edits)
+
+
 @pytest.mark.parametrize("crowd", [4096, 2])
 def test_long_lines_with_few_other_words_equal_brute_force(spark, crowd):
     draw = np.random.default_rng(5)
