@@ -1,16 +1,14 @@
 """Phrases whose words stand together far more often than chance, mined in shards.
 
-A phrase that reaches the support in all texts reaches a proportional share of it in at least one shard. So each shard
-is mined completely at its own, lowered support, the phrases found in any shard are united, and all of those are
-counted in all texts. Inside a shard only phrases whose two shorter parts were kept are looked at. A shard that doesn't
-report a phrase holds it fewer times than its support, so the reports bound a phrase's count from above; phrases that
-can't reach the support in all texts are left out of the count.
+A hash deals phrases to shards, so one shard holds every use of a phrase, is mined at the full support and knows the
+phrase's count in all texts. Shards made of texts would each hold a share of the support only; in a large corpus that is a
+single use, and they would find nearly everything.
 
-Words and pairs of words are counted in all texts beforehand, so the shards look for longer phrases among frequent pairs
-only. In a large corpus the share of the support that falls to a shard is low, and would rule out little by itself.
+Words and pairs of words are mined first. Longer phrases are dealt out only where all pairs in them are frequent.
 
-The united phrases travel as a bit table of bounded size. It lets every one of them through; some others may pass too,
-and drop out by their exact count.
+Phrases are dealt out as 64-bit keys, each with a text that has the phrase. What the shards find is united and spelled from
+those texts, which are few: of all texts with a phrase, the one with the lowest hash is taken. Where texts are searched,
+the found phrases are known by a bit table of bounded size. It lets every one of them through; some others may pass too.
 """
 
 from __future__ import annotations
@@ -28,8 +26,9 @@ from lodgeline.session import share_package
 from lodgeline.sources.sinks import materialize
 
 BREAKS = r".,;:!?\n\x0B\f\r"
-SHARD_WORDS = 3_000_000  # mined together
-COUNTED_WORDS = 800_000  # counted together where no support applies
+TEXT_WORDS = 800_000  # of texts whose phrases are counted together before they are dealt out
+# Shards to mine: as many as keep a cluster busy, and more where they would hold too many phrases for one task.
+SHARDS, SHARD_WORDS = 256, 4_000_000
 # The bit table: each key sets two bits in one of 256 blocks, which hold up to 2^20 bits each (32 MB in all).
 BLOCKS, BLOCK_BITS = 256, 20
 Keep = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -56,13 +55,14 @@ def grouped_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return first, inverse, counts[found]
 
 
-class Shard:
-    """Words of many texts in a row. `code` numbers the words in `words`, -1 between pieces; `lang` numbers `langs`."""
+class Words:
+    """Words of many texts in a row. `code` numbers the words in `words`, -1 between pieces; `lang` numbers `langs`; `place`
+    is the hash of the text."""
 
-    def __init__(self, words: list[pa.Array], langs: list[np.ndarray], names: list[str]):
+    def __init__(self, words: list[pa.Array], langs: list[np.ndarray], places: list[np.ndarray], names: list[str]):
         coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
         words.clear()
-        self.words, self.langs, self.lang = coded.dictionary, names, np.concatenate(langs)
+        self.words, self.langs, self.lang, self.place = coded.dictionary, names, np.concatenate(langs), np.concatenate(places)
         stop = pc.is_in(self.words, pa.array(["", "."])).to_numpy(zero_copy_only=False)
         self.code = np.where(stop[coded.indices.to_numpy()], -1, coded.indices.to_numpy()).astype(np.int32)
 
@@ -101,22 +101,24 @@ class Shard:
         return pc.binary_join_element_wise(*[self.words.take(pa.array(self.code[at + k])) for k in range(length)], " ")
 
 
-def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Shard]:
-    """The texts of one task in shards of about `limit` words."""
-    words, langs, names, size = [], [], {}, 0
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Words]:
+    """The texts of one task, about `limit` words at a time."""
+    words, langs, places, names, size = [], [], [], {}, 0
     for batch in slices(batches, limit=2 << 20):
         spaced = pc.replace_substring_regex(pc.ascii_lower(batch["text"].cast(pa.string())), f"[{BREAKS}]", " . ")
         split = pc.ascii_split_whitespace(pc.binary_join_element_wise(spaced, ".", " "))
         own = np.array([names.setdefault(x, len(names)) for x in batch["lang"].to_pylist()], np.int32)
         words.append(split.flatten())
-        langs.append(np.repeat(own, np.diff(split.offsets.to_numpy())))
+        lengths = np.diff(split.offsets.to_numpy())
+        langs.append(np.repeat(own, lengths))
+        places.append(np.repeat(batch["place"].to_numpy(), lengths))
         size += len(words[-1])
         if size >= limit:
-            yield Shard(words, langs, list(names))
-            words, langs, names, size = [], [], {}, 0
+            yield Words(words, langs, places, list(names))
+            words, langs, places, names, size = [], [], [], {}, 0
             release_memory()
     if size:
-        yield Shard(words, langs, list(names))
+        yield Words(words, langs, places, list(names))
     words.clear()
     release_memory()
 
@@ -158,6 +160,39 @@ def holds(table: np.ndarray, bits: int, keys: np.ndarray) -> np.ndarray:
     return (one & other).astype(bool)
 
 
+# What is dealt to a shard: arrays of keys, their uses, and for each a text that has it.
+PARCEL = {"keys": np.uint64, "uses": np.uint32, "places": np.int32}
+
+
+def mined(texts: DataFrame, lengths: range, support: int, shards: int, keep: Keep) -> DataFrame:
+    """key, f and place of every phrase of these lengths that occurs f >= support times in a language; place is the hash of
+    a text that has it. keep chooses what is looked at."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in gathered(batches, TEXT_WORDS):
+            found = [(keys, counts, words.place[at]) for length, at, counts, keys in words.phrases(lengths[-1], keep) if length in lengths]
+            if not found:
+                continue
+            columns = [np.concatenate(part) for part in zip(*found)]
+            order = np.argsort(columns[0])
+            columns = [column[order].astype(kind) for column, kind in zip(columns, PARCEL.values())]
+            shard = ((columns[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+            yield pa.record_batch({"shard": shard[cuts[:-1]]} | {
+                name: pa.array([column[start:end].tobytes() for start, end in zip(cuts, cuts[1:])], pa.binary()) for name, column in zip(PARCEL, columns)})
+
+    def mine(shard: pa.Table) -> pa.Table:
+        keys, uses, places = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in shard[name]]) for name, kind in PARCEL.items())
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        total = np.add.reduceat(uses[order], firsts, dtype=np.int64)
+        frequent = total >= support
+        return pa.table({"key": keys[firsts[frequent]].view(np.int64), "f": total[frequent], "place": np.minimum.reduceat(places[order], firsts)[frequent]})
+
+    return texts.mapInArrow(deal, "shard int, keys binary, uses binary, places binary").groupBy("shard").applyInArrow(mine, "key long, f long, place int")
+
+
 def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100) -> tuple[DataFrame, DataFrame]:
     """lang, phrase, size and f of all words and phrases that occur `support` times in a language, and lang and n,
     the words of each language."""
@@ -166,49 +201,26 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, support: int = 100)
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     totals = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(rf"[^{BREAKS}\t ]+"))).cast("long").alias("n"))
     totals = materialize(totals, "words-by-language")
-    # One number for each language; languages are few.
-    known = {row.lang: row.n for row in totals.collect()}
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, COUNTED_WORDS):
-            for _, _, counts, keys in shard.phrases(2, lambda _, counts, *__: counts > 0):
-                yield pa.record_batch({"key": keys.view(np.int64), "uses": counts.astype(np.int64)})
-
-    common = texts.mapInArrow(pairs, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= support)
-    common = materialize(common.select("key"), "frequent-pairs")
-    known_pairs = spark.sparkContext.broadcast(bit_table(common))
-
-    def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, SHARD_WORDS):
-            here = np.bincount(shard.lang[shard.code >= 0], minlength=len(shard.langs)).tolist()
-            least = np.array([max(1, -(-support * n // max(known[lang], 1))) for n, lang in zip(here, shard.langs)])
-            number = np.array([languages.index(lang) for lang in shard.langs], np.int32)
-            yield pa.record_batch({"lang": number, "key": pa.nulls(len(number), pa.int64()), "over": least - 1})
-            frequent = lambda length, counts, keys, langs: (counts >= least[langs]) & (length > 2 or holds(*known_pairs.value, keys))
-            for length, at, counts, keys in shard.phrases(longest, frequent):
-                if length < 3:
-                    continue
-                lang = shard.lang[at]
-                yield pa.record_batch({"lang": number[lang], "key": keys.view(np.int64), "over": counts - least[lang] + 1})
-
-    # `over` sums what the shards that report a phrase have beyond one less than their support; rows without a key
-    # sum what all shards can hold of a phrase unreported.
-    languages = list(known)
-    reports = texts.mapInArrow(locally_frequent, "lang int, key long, over long").groupBy("lang", "key").agg(F.sum("over").alias("over"))
-    reports = materialize(reports, "phrase-reports")
-    unseen = F.create_map(*[F.lit(x) for r in reports.where("key IS NULL").collect() for x in (r["lang"], r["over"])] or [F.lit(0), F.lit(0)])
-    longer = reports.where(F.col("key").isNotNull() & (F.col("over") + unseen[F.col("lang")] >= support)).select("key")
-    shared = spark.sparkContext.broadcast(bit_table(common.unionByName(longer)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, COUNTED_WORDS):
-            names = pa.array(shard.langs, pa.string())
-            for length, at, counts, _ in shard.phrases(longest, lambda _, __, keys, ___: holds(*shared.value, keys)):
-                yield pa.record_batch({"lang": names.take(pa.array(shard.lang[at])), "phrase": shard.spelled(at, length),
-                                       "size": np.full(len(at), length, np.int32), "f": counts.astype(np.int64)})
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
-    return materialize(counted.where(F.col("f") >= support), "phrases"), totals
+    shards = max(SHARDS, (totals.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS)
+    texts = texts.withColumn("place", F.hash("text", "lang"))
+
+    common = materialize(mined(texts, range(1, 3), support, shards, lambda _, counts, *__: counts > 0), "frequent-pairs")
+    pairs = spark.sparkContext.broadcast(bit_table(common))
+    among_pairs = lambda length, counts, keys, _: counts > 0 if length > 2 else holds(*pairs.value, keys)
+    found = common.unionByName(materialize(mined(texts, range(3, longest + 1), support, shards, among_pairs), "frequent-phrases"))
+    shared = spark.sparkContext.broadcast(bit_table(found))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in gathered(batches, TEXT_WORDS):
+            names = pa.array(words.langs, pa.string())
+            for length, at, _, keys in words.phrases(longest, lambda _, __, keys, ___: holds(*shared.value, keys)):
+                yield pa.record_batch({"key": keys.view(np.int64), "lang": names.take(pa.array(words.lang[at])),
+                                       "phrase": words.spelled(at, length), "size": np.full(len(at), length, np.int32)})
+
+    places = materialize(found.select("place").distinct(), "places")
+    spelled = (texts.join(places, "place", "left_semi").distinct().mapInArrow(spell, "key long, lang string, phrase string, size int")
+               .dropDuplicates(["key"]))
+    return materialize(spelled.join(found.drop("place"), "key").drop("key"), "phrases"), totals
 
 
 def collocations(documents: DataFrame, longest: int = 5, support: int = 100, covered: int = 100, top: int = 2000) -> DataFrame:

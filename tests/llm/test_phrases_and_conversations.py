@@ -39,6 +39,7 @@ def brute_force(rows, support, top):
 @pytest.mark.parametrize("shard_words", [4_000_000, 300])
 def test_collocations(spark, monkeypatch, shard_words):
     monkeypatch.setattr(phrase_mining, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(phrase_mining, "TEXT_WORDS", shard_words)
     share_package(spark)
     draw = np.random.default_rng(4)
     parts = ["New York", "new york", "a", "b", "é", "in the end", ",", "\n", "\t", "x.y", " ", "!", "", "a a"]
@@ -49,6 +50,19 @@ def test_collocations(spark, monkeypatch, shard_words):
     assert phrase_mining.collocations(table.limit(0)).count() == 0
 
 
+def test_shards_find_frequent_phrases_only(spark, monkeypatch):
+    """However many shards there are, what they find is as frequent as asked, so it doesn't grow with their number."""
+    monkeypatch.setattr(phrase_mining, "TEXT_WORDS", 50)
+    share_package(spark)
+    draw = np.random.default_rng(5)
+    rows = [(" ".join(draw.choice(list("abcdefgh"), 40)), "en") for _ in range(200)]
+    counts = Counter(tuple(w[i:i + n]) for w in (text.split() for text, _ in rows) for n in range(1, 6) for i in range(len(w) - n + 1))
+    texts = spark.createDataFrame(rows, "text string, lang string").withColumn("place", F.hash("text"))
+    for shards in (1, 300):
+        found = phrase_mining.mined(texts, range(1, 6), 20, shards, lambda _, uses, *__: uses > 0)
+        assert found.count() == found.distinct().count() == sum(a >= 20 for a in counts.values()) > 100
+
+
 def cheapest(signs):
     """The cheapest letters, by trying all ways with up to two inserted turns in each place."""
     best = None
