@@ -43,11 +43,12 @@ def test_fold_text_equates_composed_and_decomposed(spark):
     # A made-up name for the test.
     composed = "José Ñúñez"
     decomposed = unicodedata.normalize("NFD", composed)
-    df = spark.createDataFrame([(composed,), (decomposed,), ("JOSE NUNEZ",), ("Øst ß",), (None,)], "s string")
+    df = spark.createDataFrame([(composed,), (decomposed,), ("JOSE NUNEZ",), ("Øst ß",), (None,), ("",)], "s string")
     got = [r[0] for r in df.select(tx.fold_text("s")).collect()]
     assert got[:3] == ["jose nunez"] * 3
     assert got[3] == "øst ß"
     assert got[4] is None
+    assert got[5] == ""
 
 
 def test_card_and_country_rules(spark):
